@@ -107,3 +107,29 @@ firsts AS (
   FROM files)
 SELECT source_file, original_file, arrived_at, lines FROM firsts WHERE source_file <> original_file
 """
+
+
+# Files in arrival order (ties by name), cut into consecutive batches of one file.
+TEAM_BACKLOG_BATCHES_SQL = f"""
+WITH {_FIELDS_CTE},
+files AS (
+  SELECT source_file, CAST(row_number() OVER (ORDER BY min(arrived_at), source_file) - 1 AS BIGINT) AS batch
+  FROM roster_lines GROUP BY source_file)
+SELECT batch, fields[3] AS teamId, count(*) AS numRows
+FROM f JOIN files USING (source_file) WHERE len(fields) >= 4 GROUP BY 1, 2
+"""
+
+TEAM_TOTALS_UPSERT_SQL = f"""
+WITH {_FIELDS_CTE},
+lines AS (
+  SELECT fields[3] AS teamId, 1 AS numRows,
+         CAST(epoch_us(arrived_at) // 4000000 * 4000 + 4000 AS BIGINT) AS ms
+  FROM f WHERE len(fields) >= 4),
+both_sides AS (
+  SELECT teamId, numRows, CASE WHEN regexp_full_match(key, '[0-9]+ ms') THEN CAST(split_part(key, ' ', 1) AS BIGINT) END AS ms
+  FROM team_summaries
+  UNION ALL
+  SELECT teamId, numRows, ms FROM lines)
+SELECT teamId, CAST(sum(numRows) AS BIGINT) AS totalRows, CAST(max(ms) AS VARCHAR) || ' ms' AS last_key
+FROM both_sides GROUP BY teamId
+"""
