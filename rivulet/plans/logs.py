@@ -168,3 +168,30 @@ FROM rec GROUP BY 1
 LOG_EVENT_DEDUP_SQL = """
 SELECT feed, received_at, body, count(*) AS copies FROM log_events GROUP BY 1, 2, 3
 """
+
+LOG_BODY_TEXT_SQL = f"""
+SELECT feed, received_at, {duckdb_utf8('body')} AS line FROM log_events
+"""
+
+ACCESS_LOG_RECORDS_SQL = f"""
+WITH {_RECORDS_CTE}
+SELECT feed, received_at, referer, CAST(code AS BIGINT) AS responseCode FROM rec
+"""
+
+LOG_MALFORMED_EVENTS_SQL = f"""
+WITH {_RECORDS_CTE}
+SELECT feed, received_at, line, CASE WHEN len(tokens) < 2 THEN 'one_token' ELSE 'bad_status' END AS reason
+FROM tok
+WHERE NOT (len(tokens) >= 2 AND coalesce(regexp_full_match(tokens[len(tokens) - 1], '[+-]?[0-9]+'), false)
+           AND TRY_CAST(tokens[len(tokens) - 1] AS INTEGER) IS NOT NULL)
+"""
+
+LOG_EVENT_INGEST_SQL = """
+SELECT feed, received_at, body FROM log_events
+"""
+
+RAW_LOG_ARCHIVE_SQL = f"""
+SELECT feed, CAST(make_timestamp(epoch_us(received_at) // 86400000000 * 86400000000) AS DATE) AS day,
+       replace(replace({duckdb_utf8('body')}, chr(13), ''), chr(10), '') AS line
+FROM log_events
+"""

@@ -155,3 +155,14 @@ SELECT topic, count(*) AS records, count(*) FILTER (WHERE late_us > 0) AS late_r
        count(*) FILTER (WHERE late_us > 60000000) AS late_over_1m, coalesce(max(late_us) / 1e6, 0.0) AS max_lateness_seconds
 FROM l GROUP BY topic
 """
+
+TOPIC_MESSAGE_DEDUP_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_messages
+"""
+
+TOPIC_MESSAGE_VALUES_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp",
+       CASE WHEN value IS NULL THEN NULL ELSE {duckdb_utf8('value')} END AS line
+FROM topic_messages
+"""

@@ -86,9 +86,15 @@ def read_request_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_store(df: DataFrame, path: str, partition_column: str = "key") -> None:
-    """Write a summary table as a partitioned store, replacing only the partitions present in ``df``."""
+    """Write a summary table as a partitioned store, replacing only the partitions present in ``df``.
+
+    Rows are first gathered by partition value, so each partition folder gets
+    one file per write instead of one per task; a summary partition holds one
+    batch's groups, which bounds that file.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)

@@ -54,3 +54,20 @@ def test_matches_sql(spark, request, which, plan, sql):
     assert_same(df, duck(folder), sql)
     if which == "sf001" and plan.__name__ not in MAY_BE_EMPTY:
         assert df.limit(1).count() == 1
+
+
+MORE = [
+    (logs.log_body_text, logs.LOG_BODY_TEXT_SQL),
+    (logs.access_log_records, logs.ACCESS_LOG_RECORDS_SQL),
+    (logs.log_malformed_events, logs.LOG_MALFORMED_EVENTS_SQL),
+    (logs.raw_log_archive, logs.RAW_LOG_ARCHIVE_SQL),
+    (words.topic_message_dedup, words.TOPIC_MESSAGE_DEDUP_SQL),
+    (words.topic_message_values, words.TOPIC_MESSAGE_VALUES_SQL),
+]
+
+
+@pytest.mark.parametrize("plan,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_row_level_matches_sql(spark, request, which, plan, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(plan(spark, folder), duck(folder), sql)
