@@ -195,3 +195,11 @@ SELECT feed, CAST(make_timestamp(epoch_us(received_at) // 86400000000 * 86400000
        replace(replace({duckdb_utf8('body')}, chr(13), ''), chr(10), '') AS line
 FROM log_events
 """
+
+
+def request_error_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the server-error model on the training split and score every well-formed request."""
+    from rivulet.operators import error_model
+
+    feats = error_model.request_features(records(spark, folder, keep=("feed", "received_at"), with_tokens=True)).cache()
+    return error_model.score(error_model.fit(feats), feats)
