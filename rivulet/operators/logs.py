@@ -107,30 +107,18 @@ def event_copies(events: DataFrame) -> DataFrame:
 def with_log_time(records: DataFrame) -> DataFrame:
     """Add ``log_time``: the instant written in the 4th and 5th tokens ``[dd/Mon/yyyy:HH:MM:SS`` ``+hhmm]``.
 
-    NULL when those tokens do not have that form or name no valid instant.
-    Needs the ``tokens`` column from :func:`access_log_records`.
+    NULL when those tokens do not have that form (the month must be one of the
+    English abbreviations, in the case written above) or name no valid instant.
+    One pattern check per token, then Spark's own timestamp parser with the
+    log's fixed layout, which applies the offset.  Needs the ``tokens`` column
+    from :func:`access_log_records`.
     """
     stamp = F.get(F.col("tokens"), 3)
     zone = F.get(F.col("tokens"), 4)
-    pat = r"^\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-    zpat = r"^([+-])([0-9]{2})([0-9]{2})\]$"
-    ok = stamp.rlike(pat) & zone.rlike(zpat)
-    month_names = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-
-    def part(i):
-        return F.regexp_extract(stamp, pat, i).cast("int")
-
-    month = F.element_at(month_names, F.regexp_extract(stamp, pat, 2))
-    local = F.try_make_timestamp(
-        part(3), month, part(1), part(4), part(5), part(6).cast("decimal(16,6)"), F.lit("UTC")
-    ) if hasattr(F, "try_make_timestamp") else F.make_timestamp(part(3), month, part(1), part(4), part(5), part(6), F.lit("UTC"))
-    sign = F.when(F.regexp_extract(zone, zpat, 1) == "-", -1).otherwise(1)
-    offset_us = sign * (
-        F.regexp_extract(zone, zpat, 2).cast("bigint") * 3600 + F.regexp_extract(zone, zpat, 3).cast("bigint") * 60
-    ) * F.lit(1_000_000)
-    valid = ok & month.isNotNull() & (part(4) <= 23) & (part(5) <= 59) & (part(6) <= 59)
-    log_time = F.when(valid, F.timestamp_micros(F.unix_micros(local) - offset_us))
-    return records.withColumn("log_time", log_time)
+    months = "|".join(MONTHS)
+    ok = stamp.rlike(rf"^\[[0-9]{{2}}/({months})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$") & zone.rlike(r"^[+-][0-9]{4}\]$")
+    parsed = F.try_to_timestamp(F.concat(stamp, F.lit(" "), zone), F.lit("'['dd/MMM/yyyy:HH:mm:ss Z']'"))
+    return records.withColumn("log_time", F.when(ok, parsed))
 
 
 def delivery_delay(records_with_time: DataFrame, late_after="60 seconds") -> DataFrame:

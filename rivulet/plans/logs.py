@@ -203,3 +203,42 @@ def request_error_model(spark: SparkSession, folder: str) -> DataFrame:
 
     feats = error_model.request_features(records(spark, folder, keep=("feed", "received_at"), with_tokens=True)).cache()
     return error_model.score(error_model.fit(feats), feats)
+
+# The log time in SQL: English month abbreviations as written, then the offset applied by the parser.
+_LOG_TIME_CTE = f"""
+{_RECORDS_CTE},
+lt AS (
+  SELECT *, CASE WHEN regexp_full_match(tokens[4], '\\[[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  AND regexp_full_match(tokens[5], '[+-][0-9]{{4}}\\]')
+             THEN try_strptime(tokens[4] || ' ' || tokens[5], '[%d/%b/%Y:%H:%M:%S %z]') END AS log_time
+  FROM rec)
+"""
+
+LOG_DELIVERY_DELAY_SQL = f"""
+WITH {_LOG_TIME_CTE}
+SELECT feed, count(log_time) AS events,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(log_time) > 60000000) AS late,
+       max((epoch_us(received_at) - epoch_us(log_time)) / 1e6) AS max_delay_seconds,
+       count(*) FILTER (WHERE log_time IS NULL) AS unparsed
+FROM lt GROUP BY feed
+"""
+
+REFERER_SESSIONS_SQL = f"""
+WITH {_LOG_TIME_CTE},
+p AS (SELECT referer, log_time, count(*) AS n FROM lt WHERE log_time IS NOT NULL GROUP BY 1, 2),
+g AS (
+  SELECT *, CASE WHEN epoch_us(log_time) - epoch_us(lag(log_time) OVER (PARTITION BY referer ORDER BY log_time)) <= 1800000000
+                 THEN 0 ELSE 1 END AS starts
+  FROM p),
+c AS (SELECT *, sum(starts) OVER (PARTITION BY referer ORDER BY log_time ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT referer, min(log_time) AS session_start, max(log_time) AS session_end, CAST(sum(n) AS BIGINT) AS requests
+FROM c GROUP BY referer, sid
+"""
+
+REFERER_HEAVY_HITTERS_SQL = f"""
+WITH {_RECORDS_CTE},
+d AS (SELECT CAST(make_timestamp(epoch_us(received_at) // 86400000000 * 86400000000) AS DATE) AS day, referer FROM rec),
+c AS (SELECT day, referer, count(*) AS count_estimate FROM d GROUP BY 1, 2),
+n AS (SELECT day, count(*) AS day_requests FROM d GROUP BY 1)
+SELECT day, referer, count_estimate, day_requests FROM c JOIN n USING (day) WHERE count_estimate >= 0.01 * day_requests
+"""

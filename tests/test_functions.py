@@ -99,3 +99,4 @@ def test_window_end_in_a_non_utc_session_is_unchanged(spark):
         assert r["d"] == dt.date(2026, 1, 5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+

@@ -29,6 +29,9 @@ CASES = [
     (logs.request_batch_summaries, logs.REQUEST_BATCH_SUMMARIES_SQL),
     (logs.distinct_referers_hourly, logs.DISTINCT_REFERERS_HOURLY_SQL),
     (logs.log_event_dedup, logs.LOG_EVENT_DEDUP_SQL),
+    (logs.log_delivery_delay, logs.LOG_DELIVERY_DELAY_SQL),
+    (logs.referer_sessions, logs.REFERER_SESSIONS_SQL),
+    (logs.referer_heavy_hitters, logs.REFERER_HEAVY_HITTERS_SQL),
     (words.word_counts, words.WORD_COUNTS_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.socket_batch_word_counts, words.SOCKET_BATCH_WORD_COUNTS_SQL),
