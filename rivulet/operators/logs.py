@@ -198,10 +198,13 @@ def sessions(events: DataFrame, key: str, ts: str, gap="30 minutes", chunk="1 ho
         "_local", F.sum(F.when(F.col("_starts"), 1).otherwise(0)).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     )
 
-    slices = marked.groupBy(key, "_slice").agg(
-        F.min("_t").alias("_first"),
-        F.max("_t").alias("_last"),
-        F.max(F.when(F.col("_starts"), F.col("_t"))).alias("_last_start_inside"),
+    fragments = marked.groupBy(key, "_slice", "_local").agg(
+        F.min("_t").alias("_fs"), F.max("_t").alias("_fe"), F.sum("_c").alias("_fc")
+    )
+    slices = fragments.groupBy(key, "_slice").agg(
+        F.min("_fs").alias("_first"),
+        F.max("_fe").alias("_last"),
+        F.max(F.when(F.col("_local") > 0, F.col("_fs"))).alias("_last_start_inside"),
     )
     across = Window.partitionBy(key).orderBy("_slice")
     slices = slices.withColumn("_prev_last", F.lag("_last").over(across))
@@ -217,9 +220,6 @@ def sessions(events: DataFrame, key: str, ts: str, gap="30 minutes", chunk="1 ho
         "_carried", F.last("_open_start", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
     )
 
-    fragments = marked.groupBy(key, "_slice", "_local").agg(
-        F.min("_t").alias("_fs"), F.max("_t").alias("_fe"), F.sum("_c").alias("_fc")
-    )
     fragments = fragments.join(slices.select(key, "_slice", "_first_starts", "_carried", "_first"), [key, "_slice"])
     start = F.when(
         F.col("_local") > 0, F.col("_fs")
