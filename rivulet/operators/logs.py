@@ -235,3 +235,18 @@ def sessions(events: DataFrame, key: str, ts: str, gap="30 minutes", chunk="1 ho
             F.col("requests").cast("bigint").alias("requests"),
         )
     )
+
+
+def referer_error_share(records: DataFrame) -> DataFrame:
+    """Per UTC day of arrival and referer: requests and the shares with status 400-499 and 500-599.
+
+    Spots failing clients and crawlers.  One partial-then-final aggregate on
+    (day, referer), so a hot referer costs one partial row per task.
+    """
+    daily = records.withColumn("day", micros_day("received_at"))
+    code = F.col("responseCode")
+    return daily.groupBy("day", "referer").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.avg(code.between(400, 499).cast("double")).alias("client_error_share"),
+        F.avg(code.between(500, 599).cast("double")).alias("server_error_share"),
+    )

@@ -242,3 +242,18 @@ c AS (SELECT day, referer, count(*) AS count_estimate FROM d GROUP BY 1, 2),
 n AS (SELECT day, count(*) AS day_requests FROM d GROUP BY 1)
 SELECT day, referer, count_estimate, day_requests FROM c JOIN n USING (day) WHERE count_estimate >= 0.01 * day_requests
 """
+
+
+def referer_error_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and referer: well-formed requests and their client- and server-error shares."""
+    return ops.referer_error_share(records(spark, folder, keep=("received_at",)))
+
+
+REFERER_ERROR_SHARE_SQL = f"""
+WITH {_RECORDS_CTE}
+SELECT CAST(make_timestamp(epoch_us(received_at) // 86400000000 * 86400000000) AS DATE) AS day, referer,
+       count(*) AS requests,
+       avg(CASE WHEN code BETWEEN 400 AND 499 THEN 1.0 ELSE 0.0 END) AS client_error_share,
+       avg(CASE WHEN code BETWEEN 500 AND 599 THEN 1.0 ELSE 0.0 END) AS server_error_share
+FROM rec GROUP BY 1, 2
+"""

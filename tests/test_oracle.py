@@ -32,6 +32,7 @@ CASES = [
     (logs.log_delivery_delay, logs.LOG_DELIVERY_DELAY_SQL),
     (logs.referer_sessions, logs.REFERER_SESSIONS_SQL),
     (logs.referer_heavy_hitters, logs.REFERER_HEAVY_HITTERS_SQL),
+    (logs.referer_error_share, logs.REFERER_ERROR_SHARE_SQL),
     (words.word_counts, words.WORD_COUNTS_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.socket_batch_word_counts, words.SOCKET_BATCH_WORD_COUNTS_SQL),
