@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,43 @@ def test_topic_ingest_keeps_each_record_once(spark, scratch):
     job.sink(spark.read.parquet(os.path.join(folder, "f2")), 7)
     got = sorted(r["offset"] for r in job.read(spark).collect())
     assert got == [0, 1, 2, 3, 4]
+
+
+def test_line_feed_counts_per_arrival_batch(spark, scratch):
+    from rivulet.sources.feeds import line_files
+    from rivulet.streaming.word_jobs import LineFeedWordCounts
+
+    folder = os.path.join(scratch, "lines")
+    rows = [(T0 + dt.timedelta(seconds=1), "a b a"), (T0 + dt.timedelta(seconds=2), " a"), (T0 + dt.timedelta(seconds=6), ""),
+            (T0 + dt.timedelta(seconds=7), "  ")]
+    spark.createDataFrame(rows, "received_at timestamp, value string").write.parquet(folder)
+    printed = []
+    out = os.path.join(scratch, "counts")
+    job = LineFeedWordCounts(line_files(spark, folder), os.path.join(scratch, "ckpt"), out=out, echo=printed.append)
+    job.start("available_now").awaitTermination()
+    got = sorted((r["batch_end"].replace(tzinfo=dt.timezone.utc), r["word"], r["n"]) for r in spark.read.parquet(out).collect())
+    b1, b2 = T0 + dt.timedelta(seconds=5), T0 + dt.timedelta(seconds=10)
+    assert got == [(b1, "", 1), (b1, "a", 3), (b1, "b", 1), (b2, "", 1)]
+    assert printed and printed[0].startswith("=========")
+
+
+def test_topic_sliding_stream_emits_final_windows(spark, scratch):
+    from rivulet.operators.words import sliding_word_counts
+    from rivulet.sources.feeds import broker_files
+    from rivulet.streaming.word_jobs import TopicSlidingCounts
+
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    recs = [(None, b"a b", "words.web", 0, i, T0 + dt.timedelta(seconds=3 * i), 0) for i in range(40)]
+    recs.append((None, b"a", "chat.raw", 0, 0, T0 + dt.timedelta(seconds=500), 0))
+    folder = os.path.join(scratch, "records")
+    for i in range(0, len(recs), 10):
+        spark.createDataFrame(recs[i:i + 10], schema).coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
+        time.sleep(0.05)
+    job = TopicSlidingCounts(broker_files(spark, os.path.join(folder, "*"), max_files=1), os.path.join(scratch, "ckpt"),
+                             delay="0 seconds", out=os.path.join(scratch, "out"), echo=None)
+    job.start("available_now").awaitTermination()
+    emitted = {(r["window_end"], r["word"]): r["n"] for r in job.read(spark).collect()}
+    full = {(r["window_end"], r["word"]): r["n"] for r in sliding_word_counts(spark.createDataFrame(recs, schema)).collect()}
+    assert emitted and all(full[k] == v for k, v in emitted.items())
+    last_word_window = max(k[0] for k in full if k[1] == "b")
+    assert (last_word_window, "b") in emitted
