@@ -44,6 +44,8 @@ class Mined:
         if num_partitions:
             fp = fp.setNumPartitions(num_partitions)
         self.model = fp.fit(self.baskets)
+        # Itemsets feed both the itemset output and rule generation; keep them instead of mining twice.
+        self.model.freqItemsets.persist()
 
     def itemsets(self) -> DataFrame:
         """``items`` sorted ascending in byte order, ``freq`` the number of baskets holding them all."""
@@ -120,11 +122,11 @@ def recommendations(baskets: DataFrame, rules: DataFrame, item_counts: DataFrame
     an empty array.
     """
     ranked_items = item_counts.select(F.col("item"), F.col("baskets").alias("_cnt"))
-    keyed = rules.select(F.monotonically_increasing_id().alias("_rule"), "antecedent", F.col("consequent")[0].alias("_y"))
-    exploded = keyed.select("_rule", "antecedent", "_y", F.explode("antecedent").alias("item"))
+    keyed = rules.select("antecedent", F.col("consequent")[0].alias("_y"))
+    exploded = keyed.select("antecedent", "_y", F.explode("antecedent").alias("item"))
     pivots = (
         exploded.join(ranked_items, "item")
-        .groupBy("_rule", "antecedent", "_y")
+        .groupBy("antecedent", "_y")
         .agg(F.min(F.struct("_cnt", "item")).alias("_p"))
         .select("antecedent", "_y", F.col("_p.item").alias("item"))
     )
