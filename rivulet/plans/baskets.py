@@ -105,3 +105,22 @@ BASKET_SIZE_HISTOGRAM_SQL = f"""
 WITH {_BASKETS_CTE}
 SELECT CAST(len(list_distinct(raw_items)) AS INTEGER) AS size, count(*) AS baskets FROM b GROUP BY 1
 """
+
+
+def read_basket_file(spark: SparkSession, path: str) -> DataFrame:
+    """Baskets from a text file, one per line; lines are cut at LF only, so a trailing CR stays and is stripped."""
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return ops.parse_baskets(lines, keep=())
+
+
+def mine_basket_file(spark: SparkSession, path: str, out: str, min_support: float = ops.MIN_SUPPORT,
+                     min_confidence: float = ops.MIN_CONFIDENCE, num_partitions: int | None = None) -> DataFrame:
+    """The mining job: read the basket file, mine itemsets and rules, write them as text under ``out/kind=<kind>/``.
+
+    Returns the written lines (``kind``, ``line``).  Nothing is gathered on the
+    driver: the lines are written by the executors.
+    """
+    m = ops.Mined(read_basket_file(spark, path), min_support, min_confidence, num_partitions)
+    report = ops.report_lines(m.itemsets(), m.rules())
+    report.select("line", "kind").write.mode("overwrite").partitionBy("kind").text(out)
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("kind").cast("string"), F.col("value").alias("line"))

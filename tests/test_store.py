@@ -48,3 +48,16 @@ def test_compaction_keeps_totals_and_writes_a_new_folder(spark, scratch):
     assert read_team_store(spark, path).count() == 3
     with pytest.raises(FileExistsError):
         store.compact_by_day(spark, path, out)
+
+
+def test_mining_job_round_trip_through_text(spark, scratch):
+    from rivulet.plans.baskets import mine_basket_file
+
+    path = os.path.join(scratch, "baskets.dat")
+    with open(path, "w") as f:
+        f.write("1 2 3 \n1 2\r\n\n 2 3\n1 1 2 \n")
+    lines = mine_basket_file(spark, path, os.path.join(scratch, "out"), min_support=0.4, min_confidence=0.6)
+    got = sorted((r["kind"], r["line"]) for r in lines.collect())
+    assert ("itemset", "[1,2], 3") in got and ("itemset", "[2], 4") in got
+    assert ("rule", "[1] => [2], 1.0") in got
+    assert all(k in ("itemset", "rule") for k, _ in got)
