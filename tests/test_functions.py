@@ -46,6 +46,7 @@ def test_strip_controls_removes_tabs_and_cr_but_not_inner(spark):
 
 
 def test_decode_replaces_each_maximal_ill_formed_subsequence(spark):
+    # Deliberately broken UTF-8, made up for the test.
     raw = [b"a\xffb", b"\xe2\x82", b"\xf0\x9f\x98x", b"\xed\xa0\x80", b"caf\xc3\xa9", b"", b"\xff\xfe"]
     df = spark.createDataFrame([(bytearray(r),) for r in raw], "b binary")
     got = [r[0] for r in df.select(decode_utf8("b")).collect()]

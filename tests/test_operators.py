@@ -28,6 +28,7 @@ def roster_df(spark, lines):
 
 
 def test_roster_fields_and_quarantine(spark):
+    # Made-up roster lines, odd ones on purpose (quotes, byte-order mark, CR, missing fields).
     lines = [
         "p1,2001,AAA,1",
         "p2,2001,AAA,2,extra",
@@ -123,6 +124,7 @@ def events_df(spark, bodies, start=T0):
 
 
 def test_access_log_parsing(spark):
+    # Made-up log lines, some deliberately malformed or with invalid bytes.
     bodies = [
         b'h1 - - [01/Jan/2024:00:00:00 +0000] "GET /a HTTP/1.0" 200 512',
         b'h2 - - [01/Jan/2024:00:00:01 +0000] "GET /b HTTP/1.0" 404 -',
@@ -144,6 +146,7 @@ def test_access_log_parsing(spark):
 
 
 def test_log_time_and_delay(spark):
+    # Made-up log lines with valid, miscased and impossible dates.
     bodies = [
         b'h1 - - [05/Jan/2026:01:00:00 +0100] "GET / HTTP/1.1" 200 1',
         b'h1 - - [05/Jan/2026:00:00:30 -0000] "GET / HTTP/1.1" 200 1',

@@ -118,6 +118,7 @@ def test_ingest_running_totals_backlog_and_upsert(spark, landing):
 
 
 def test_collector_job_and_event_ingest(spark, scratch):
+    # Made-up collector events, one of them malformed.
     rows = [
         ("a:1", T0 + dt.timedelta(seconds=1), b'h1 - - [05/Jan/2026:00:00:00 +0000] "GET / HTTP/1.1" 200 1'),
         ("a:1", T0 + dt.timedelta(seconds=1), b'h1 - - [05/Jan/2026:00:00:00 +0000] "GET / HTTP/1.1" 200 1'),
@@ -196,3 +197,14 @@ def test_topic_sliding_stream_emits_final_windows(spark, scratch):
     assert emitted and all(full[k] == v for k, v in emitted.items())
     last_word_window = max(k[0] for k in full if k[1] == "b")
     assert (last_word_window, "b") in emitted
+
+
+def test_late_file_updates_its_own_batch(spark, landing):
+    indir = os.path.join(landing, "incoming", "roster")
+    job = TeamSummaryJob(spark, indir, os.path.join(landing, "out", "store"), root=landing, echo=None)
+    job.run_available()
+    land(landing, "late.csv", ["l,1,Y,1", "m,1,Z,1"], 2)
+    job.run_available()
+    got = store_rows(job.read_store())
+    assert ("1767571204000 ms", "Y", 2) in got and ("1767571204000 ms", "Z", 1) in got
+    assert ("1767571204000 ms", "X", 2) in got and len(got) == len(EXPECTED) + 1
