@@ -85,15 +85,20 @@ def read_request_store(spark: SparkSession, path: str) -> DataFrame:
     return read_store(spark, path, REQUEST_SUMMARY_SCHEMA)
 
 
-def write_store(df: DataFrame, path: str, partition_column: str = "key") -> None:
+def write_store(df: DataFrame, path: str, partition_column: str = "key", partitions: int | None = None) -> None:
     """Write a summary table as a partitioned store, replacing only the partitions present in ``df``.
 
     Rows are first gathered by partition value, so each partition folder gets
     one file per write instead of one per task; a summary partition holds one
-    batch's groups, which bounds that file.
+    batch's groups, which bounds that file.  ``partitions`` (for instance the
+    number of batches written, capped by the cluster's parallelism) spreads the
+    folders over that many writing tasks; a given count is kept as is, where
+    adaptive execution would merge small inputs into one task that writes every
+    folder alone.
     """
+    gathered = df.repartition(partitions, partition_column) if partitions else df.repartition(partition_column)
     (
-        df.repartition(partition_column)
+        gathered
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)

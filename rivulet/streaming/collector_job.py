@@ -59,7 +59,7 @@ class RequestSummaryJob:
             ops.malformed_events(tagged, keep=("feed", "received_at", "key", "ingest_batch")).write.mode(
                 "overwrite"
             ).option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(self.quarantine_dir)
-            stored = recount.touched_rows(tagged, self.raw_dir, RAW_SCHEMA)
+            stored, batches = recount.touched_rows(tagged, self.raw_dir, RAW_SCHEMA)
             summary = (
                 ops.access_log_records(stored, keep=("key",))
                 .groupBy("key", "referer")
@@ -67,7 +67,7 @@ class RequestSummaryJob:
                 .select("referer", "numRequests", "key")
                 .persist()
             )
-            write_store(summary, self.store)
+            write_store(summary, self.store, partitions=recount.writers(tagged.sparkSession, batches))
             if self.echo and self.preview_rows:
                 self.echo(f"========= micro-batch {batch_id} =========")
                 for r in summary.orderBy("key", F.col("numRequests").desc(), "referer").limit(self.preview_rows).collect():
