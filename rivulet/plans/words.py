@@ -166,3 +166,10 @@ SELECT topic, "partition", "offset", "timestamp",
        CASE WHEN value IS NULL THEN NULL ELSE {duckdb_utf8('value')} END AS line
 FROM topic_messages
 """
+
+WORD_HEAVY_HITTERS_SQL = f"""
+WITH {_TOPIC_WORDS_CTE},
+c AS (SELECT topic, word, count(*) AS count_estimate FROM w GROUP BY 1, 2),
+n AS (SELECT topic, count(*) AS topic_words FROM w GROUP BY 1)
+SELECT topic, word, count_estimate, topic_words FROM c JOIN n USING (topic) WHERE count_estimate >= 0.005 * topic_words
+"""

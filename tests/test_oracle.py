@@ -41,6 +41,7 @@ CASES = [
     (words.distinct_words_per_window, words.DISTINCT_WORDS_PER_WINDOW_SQL),
     (words.topic_word_totals, words.TOPIC_WORD_TOTALS_SQL),
     (words.message_lateness_profile, words.MESSAGE_LATENESS_PROFILE_SQL),
+    (words.word_heavy_hitters, words.WORD_HEAVY_HITTERS_SQL),
     (baskets.item_support_counts, baskets.ITEM_SUPPORT_COUNTS_SQL),
     (baskets.basket_size_histogram, baskets.BASKET_SIZE_HISTOGRAM_SQL),
 ]
@@ -75,3 +76,20 @@ MORE = [
 def test_row_level_matches_sql(spark, request, which, plan, sql):
     folder = request.getfixturevalue(which)
     assert_same(plan(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_distinct_counts_stay_within_bound(spark, request, which):
+    folder = request.getfixturevalue(which)
+    pairs = [
+        (logs.approx_distinct_referers_hourly, logs.distinct_referers_hourly, "referers_estimate", "referers", "requests"),
+        (words.approx_distinct_words_per_window, words.distinct_words_per_window, "distinct_estimate", "distinct_words", "words"),
+    ]
+    for approx, exact, est_col, d_col, n_col in pairs:
+        est = {r["window_end"]: (r[est_col], r[n_col]) for r in approx(spark, folder).collect()}
+        truth = {r["window_end"]: (r[d_col], r[n_col]) for r in exact(spark, folder).collect()}
+        assert est.keys() == truth.keys()
+        for w, (d, n) in truth.items():
+            e, n_est = est[w]
+            assert n_est == n
+            assert abs(e - d) <= max(2, 0.05 * d), (w, e, d)
