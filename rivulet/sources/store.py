@@ -41,34 +41,42 @@ def _local(path: str) -> str | None:
     return None if "://" in path else path
 
 
-def _has_data_files(spark: SparkSession, path: str) -> bool:
+def _first_data_file(spark: SparkSession, path: str) -> str | None:
+    """Some Parquet file under ``path``, or None when the store holds none; stops at the first one found."""
     local = _local(path)
     if local is not None:
         if not os.path.isdir(local):
             raise FileNotFoundError(path)
-        for _, _, files in os.walk(local):
-            if any(f.endswith(".parquet") for f in files):
-                return True
-        return False
+        for root, dirs, files in os.walk(local):
+            dirs[:] = [d for d in dirs if not d.startswith((".", "_"))]
+            for f in files:
+                if f.endswith(".parquet") and not f.startswith((".", "_")):
+                    return os.path.join(root, f)
+        return None
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        raise FileNotFoundError(path)
     files = fs.listFiles(hpath, True)
     while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
-            return True
-    return False
+        p = files.next().getPath()
+        if p.getName().endswith(".parquet"):
+            return p.toString()
+    return None
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType, partition_column: str = "key") -> DataFrame:
     """Read a partitioned store with ``schema``, rejecting files that lack a declared column.
 
-    The file columns are checked against one footer before the scan, because
-    a Parquet scan with a user schema would silently fill a missing column with NULL.
+    The columns are checked against one file's footer before the scan, because
+    a Parquet scan with a user schema would silently fill a missing column with
+    NULL; the store itself is listed once, by the scan.
     """
-    if not _has_data_files(spark, path):
+    sample = _first_data_file(spark, path)
+    if sample is None:
         return spark.createDataFrame([], schema)
-    file_columns = set(spark.read.option("basePath", path).parquet(path).columns)
+    file_columns = set(spark.read.parquet(sample).columns) | {partition_column}
     missing = [f.name for f in schema.fields if f.name not in file_columns]
     if missing:
         raise StoreSchemaError(f"store {path} lacks declared column(s): {', '.join(missing)}")
