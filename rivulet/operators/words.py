@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import decode_utf8, split_keep_inner
-from rivulet.functions.timecols import epoch_window_end, micros_of
+from rivulet.functions.timecols import epoch_window_end
 from rivulet.operators.logs import heavy_hitters
 from rivulet.operators.summaries import ranked
 from rivulet.operators.windows import sliding_counts, tumbling_counts
