@@ -1,4 +1,8 @@
-"""Command line for the batch jobs: ``python -m rivulet.cli totals <store>`` and ``python -m rivulet.cli mine <file> <out>``."""
+"""Command line for the jobs.
+
+``python -m rivulet.cli totals <store>``, ``mine <file> <out>``,
+``line-words <host> <port>`` and ``topic-words <brokers> <group> <topics> <readers>``.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +21,17 @@ def main(argv: list[str] | None = None) -> None:
     m.add_argument("--support", type=float, default=0.02)
     m.add_argument("--confidence", type=float, default=0.6)
     m.add_argument("--partitions", type=int, default=10)
+    lw = sub.add_parser("line-words", help="word counts per 5-second batch of a text line feed")
+    lw.add_argument("host")
+    lw.add_argument("port", type=int)
+    lw.add_argument("--checkpoint", default="checkpoint/line-words")
+    tw = sub.add_parser("topic-words", help="word counts over the last 60 seconds, every 2 seconds, from broker topics")
+    tw.add_argument("brokers")
+    tw.add_argument("group")
+    tw.add_argument("topics", help="comma-separated topic list")
+    tw.add_argument("readers", type=int)
+    tw.add_argument("--checkpoint", default="checkpoint/topic-words")
+    tw.add_argument("--delay", default="3 hours", help="how late a record may arrive and still count")
     a = p.parse_args(argv)
 
     from rivulet.session import build_session
@@ -26,11 +41,22 @@ def main(argv: list[str] | None = None) -> None:
         from rivulet.plans.store import ranked_totals
 
         ranked_totals(spark, a.store, a.k, echo=print)
-    else:
+    elif a.job == "mine":
         from rivulet.plans.baskets import mine_basket_file
 
         written = mine_basket_file(spark, a.baskets, a.out, a.support, a.confidence, a.partitions)
         print(f"wrote {written.count()} lines to {a.out}")
+    elif a.job == "line-words":
+        from rivulet.sources.feeds import line_feed
+        from rivulet.streaming.word_jobs import LineFeedWordCounts
+
+        LineFeedWordCounts(line_feed(spark, a.host, a.port), a.checkpoint).start("5 seconds").awaitTermination()
+    else:
+        from rivulet.sources.feeds import broker_stream
+        from rivulet.streaming.word_jobs import TopicSlidingCounts
+
+        records = broker_stream(spark, a.brokers, a.topics, group=a.group, readers=a.readers)
+        TopicSlidingCounts(records, a.checkpoint, delay=a.delay).start("2 seconds").awaitTermination()
 
 
 if __name__ == "__main__":
