@@ -61,3 +61,18 @@ def test_mining_job_round_trip_through_text(spark, scratch):
     assert ("itemset", "[1,2], 3") in got and ("itemset", "[2], 4") in got
     assert ("rule", "[1] => [2], 1.0") in got
     assert all(k in ("itemset", "rule") for k, _ in got)
+
+
+def test_command_line_totals_and_mine(spark, scratch, capsys):
+    from rivulet.cli import main
+
+    path = os.path.join(scratch, "store")
+    write_store(spark.createDataFrame([("A", 2, "1 ms"), ("B", 1, "1 ms"), ("A", 1, "2 ms")], "teamId string, numRows bigint, key string"), path)
+    main(["totals", path, "-k", "1"])
+    out = capsys.readouterr().out.splitlines()
+    assert out == ["bottom\t1\tB\t1", "top\t1\tA\t3"]
+    baskets = os.path.join(scratch, "b.dat")
+    with open(baskets, "w") as f:
+        f.write("1 2\n1 2\n2\n")
+    main(["mine", baskets, os.path.join(scratch, "mined"), "--support", "0.5", "--partitions", "2"])
+    assert capsys.readouterr().out.startswith("wrote ")
