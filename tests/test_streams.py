@@ -208,3 +208,18 @@ def test_late_file_updates_its_own_batch(spark, landing):
     got = store_rows(job.read_store())
     assert ("1767571204000 ms", "Y", 2) in got and ("1767571204000 ms", "Z", 1) in got
     assert ("1767571204000 ms", "X", 2) in got and len(got) == len(EXPECTED) + 1
+
+
+def test_recount_reads_only_touched_days_and_batch_range(spark, scratch):
+    from rivulet.streaming import recount
+    from rivulet.streaming.team_job import LINES_TABLE_SCHEMA
+
+    rows = [("f", 1, T0 + dt.timedelta(days=i), "a,1,X,1") for i in range(5)]
+    df = spark.createDataFrame(rows, "source_file string, line_no int, arrived_at timestamp, line string")
+    recount.keep_raw(recount.tag(df, "arrived_at", "4 seconds", 0), scratch)
+    batch = recount.tag(df.where(F.col("arrived_at") == T0), "arrived_at", "4 seconds", 1)
+    stored, batches = recount.touched_rows(batch, scratch, LINES_TABLE_SCHEMA)
+    assert batches == 1 and stored.count() == 1
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = stored._jdf.queryExecution().explainString(mode)
+    assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThanOrEqual(key_ms" in plan
