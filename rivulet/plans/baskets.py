@@ -63,7 +63,9 @@ def rule_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Per basket, the items the mined rules predict and the basket lacks."""
     baskets = basket_items(spark, folder).cache()
     m = ops.Mined(baskets)
-    return ops.recommendations(baskets, m.rules(), ops.item_support(baskets))
+    # Every antecedent item is frequent, so the mined single-item sets already hold its basket count.
+    singles = m.itemsets().where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("baskets"))
+    return ops.recommendations(baskets, m.rules(), singles)
 
 
 def basket_mining_report(spark: SparkSession, folder: str) -> DataFrame:
