@@ -51,16 +51,23 @@ def landed_lines(
     root: str | None = None,
     max_files: int | None = None,
     pattern: str | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Stream of the lines of files landing in ``directory``, oldest files first.
 
     ``max_files`` bounds the files per micro-batch, so a backlog drains in
-    batches of at most that many files; ``pattern`` filters file names (a glob).
+    batches of at most that many files; ``max_bytes`` bounds the bytes instead
+    (a batch always takes at least one file).  The two cannot be combined.
+    ``pattern`` filters file names (a glob).
     ``source_file`` is given relative to ``root`` when set, else as the full path.
     """
+    if max_files and max_bytes:
+        raise ValueError("bound a micro-batch by files or by bytes, not both")
     reader = spark.readStream.format("text").option("wholetext", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     files = reader.load(directory).select("value", "_metadata")

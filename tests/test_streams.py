@@ -223,3 +223,12 @@ def test_recount_reads_only_touched_days_and_batch_range(spark, scratch):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     plan = stored._jdf.queryExecution().explainString(mode)
     assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThanOrEqual(key_ms" in plan
+
+
+def test_byte_bounded_drain_gives_the_same_store(spark, landing):
+    indir = os.path.join(landing, "incoming", "roster")
+    job = TeamSummaryJob(spark, indir, os.path.join(landing, "out", "store"), root=landing, max_bytes=1, echo=None)
+    job.run_available()
+    assert store_rows(job.read_store()) == EXPECTED
+    with pytest.raises(ValueError):
+        TeamSummaryJob(spark, indir, os.path.join(landing, "o2"), root=landing, max_files=1, max_bytes=1, echo=None).stream()
