@@ -250,3 +250,10 @@ def referer_error_share(records: DataFrame) -> DataFrame:
         F.avg(code.between(400, 499).cast("double")).alias("client_error_share"),
         F.avg(code.between(500, 599).cast("double")).alias("server_error_share"),
     )
+
+
+def fail_on_malformed(events: DataFrame) -> DataFrame:
+    """The same events, raising an error when one fails the access-log rule (a filter, so it is never pruned)."""
+    tokens = split_keep_inner(decode_utf8("body"), " ")
+    ok = (F.size(tokens) >= 2) & status_value(F.try_element_at(tokens, F.lit(-2))).isNotNull()
+    return events.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("malformed access-log line: "), decode_utf8("body")))))

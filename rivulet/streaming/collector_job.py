@@ -43,7 +43,7 @@ class RequestSummaryJob:
 
     def __init__(self, spark: SparkSession, feeds: dict[str, str], outdir: str, checkpoint: str | None = None, *,
                  interval="45 seconds", max_files: int | None = None, preview_rows: int = 50,
-                 echo: Callable[[str], None] | None = print):
+                 on_error: str = "quarantine", echo: Callable[[str], None] | None = print):
         base = outdir.rstrip("/")
         self.spark, self.feeds, self.interval, self.max_files = spark, feeds, interval, max_files
         self.store = f"{base}/http-summary"
@@ -51,8 +51,13 @@ class RequestSummaryJob:
         self.quarantine_dir = f"{base}/quarantine"
         self.checkpoint = checkpoint or f"{base}/checkpoint"
         self.preview_rows, self.echo = preview_rows, echo
+        if on_error not in ("quarantine", "fail"):
+            raise ValueError("on_error is 'quarantine' or 'fail'")
+        self.on_error = on_error
 
     def process_batch(self, events: DataFrame, batch_id: int) -> None:
+        if self.on_error == "fail":
+            events = ops.fail_on_malformed(events)
         tagged = recount.tag(events, "received_at", self.interval, batch_id).persist()
         try:
             recount.keep_raw(tagged, self.raw_dir)

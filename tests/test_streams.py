@@ -232,3 +232,20 @@ def test_byte_bounded_drain_gives_the_same_store(spark, landing):
     assert store_rows(job.read_store()) == EXPECTED
     with pytest.raises(ValueError):
         TeamSummaryJob(spark, indir, os.path.join(landing, "o2"), root=landing, max_files=1, max_bytes=1, echo=None).stream()
+
+
+def test_fail_mode_stops_on_a_malformed_line(spark, landing):
+    indir = os.path.join(landing, "incoming", "roster")
+    job = TeamSummaryJob(spark, indir, os.path.join(landing, "out", "store"), root=landing, on_error="fail", echo=None)
+    with pytest.raises(Exception, match="malformed roster line"):
+        job.run_available()
+
+
+def test_fail_mode_of_the_access_log_rule(spark):
+    from rivulet.operators import logs as L
+
+    ok = spark.createDataFrame([("f", T0, bytearray(b"h1 200 5"))], "feed string, received_at timestamp, body binary")
+    assert L.fail_on_malformed(ok).select("feed").count() == 1
+    bad = spark.createDataFrame([("f", T0, bytearray(b"nospace"))], "feed string, received_at timestamp, body binary")
+    with pytest.raises(Exception, match="malformed access-log line"):
+        L.fail_on_malformed(bad).select("feed").collect()
