@@ -154,3 +154,38 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+class RunningRequests:
+    """All-time well-formed requests per referer over the collector feeds, updated after each micro-batch.
+
+    Spark's stateful streaming aggregation in update mode keeps the per-referer
+    counts in the checkpoint and emits only the referers whose counts changed;
+    the sink folds them into a versioned table (see
+    :class:`rivulet.streaming.snapshots.SnapshotTable`), so a replayed batch
+    rewrites the same version.
+    """
+
+    def __init__(self, spark: SparkSession, feeds: dict[str, str], table: str, checkpoint: str, *, max_files: int | None = None):
+        from rivulet.streaming.snapshots import SnapshotTable
+
+        self.spark, self.feeds, self.checkpoint, self.max_files = spark, feeds, checkpoint, max_files
+        schema = T.StructType([T.StructField("referer", T.StringType(), True), T.StructField("numRequests", T.LongType(), True)])
+        self.table = SnapshotTable(spark, table, schema)
+
+    def sink(self, changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        previous = self.table.read(before=batch_id)
+        self.table.write(previous.join(changed.select("referer"), "referer", "left_anti").unionByName(changed), batch_id)
+        changed.unpersist()
+
+    def start(self, trigger: str | None = "available_now") -> StreamingQuery:
+        refuse_fresh_checkpoint(self.spark, self.checkpoint, self.table.path)
+        records = ops.access_log_records(collector_streams(self.spark, self.feeds, self.max_files), keep=())
+        counts = records.groupBy("referer").agg(F.count(F.lit(1)).alias("numRequests"))
+        writer = counts.writeStream.outputMode("update").foreachBatch(self.sink).option("checkpointLocation", self.checkpoint)
+        writer = writer.trigger(availableNow=True) if trigger in (None, "available_now") else writer.trigger(processingTime=trigger)
+        return writer.start()
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -249,3 +249,19 @@ def test_fail_mode_of_the_access_log_rule(spark):
     bad = spark.createDataFrame([("f", T0, bytearray(b"nospace"))], "feed string, received_at timestamp, body binary")
     with pytest.raises(Exception, match="malformed access-log line"):
         L.fail_on_malformed(bad).select("feed").collect()
+
+
+def test_running_requests_per_referer_across_restarts(spark, scratch):
+    # Made-up collector events in four files, read one file per batch.
+    folder = os.path.join(scratch, "feed")
+    bodies = [b"h1 200 1", b"h2 500 1", b"h1 404 1", b"bad", b"h3 200 1", b"h1 200 1"]
+    for i in range(0, len(bodies), 2):
+        part = [(T0 + dt.timedelta(seconds=i + j), bytearray(b)) for j, b in enumerate(bodies[i:i + 2])]
+        spark.createDataFrame(part, "received_at timestamp, body binary").coalesce(1).write.parquet(os.path.join(folder, f"p{i}"))
+        time.sleep(0.05)
+    feeds = {"a:1": os.path.join(folder, "*")}
+    table, ckpt = os.path.join(scratch, "totals"), os.path.join(scratch, "ckpt")
+    C.RunningRequests(spark, feeds, table, ckpt, max_files=1).start().awaitTermination()
+    job = C.RunningRequests(spark, feeds, table, ckpt)
+    job.start().awaitTermination()
+    assert sorted(map(tuple, job.read().collect())) == [("h1", 3), ("h2", 1), ("h3", 1)]
