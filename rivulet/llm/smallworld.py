@@ -1,0 +1,157 @@
+"""Hierarchical navigable small-world graphs over unit vectors, searched for many queries at a time."""
+
+from __future__ import annotations
+
+import numpy as np
+
+#: Neighbours that a node keeps on each upper layer; the lowest layer keeps twice as many.
+NEIGHBOURS = 12
+#: Nodes that a search keeps in view at first.
+WIDTH = 32
+
+
+def beam_search(links: np.ndarray, x: np.ndarray, queries: np.ndarray, entry: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` most similar nodes met from the entry nodes, best first; unused places hold -1.
+
+    Every step opens each query's best few unopened nodes.  A query is done when its
+    beam has none left.
+    """
+    q, n = len(queries), len(x)
+    row = np.arange(q)[:, None]
+    seen = np.zeros((q, n + 1), dtype=bool)  # the last column stands for -1
+    seen[row, entry] = True
+    seen[:, n] = True
+
+    def score(ids: np.ndarray, of: np.ndarray) -> np.ndarray:
+        return np.where(ids < 0, -np.inf, np.einsum("qmd,qd->qm", x[ids], queries[of]))
+
+    ids, opened = entry, np.zeros(entry.shape, dtype=bool)
+    sims = score(ids, np.arange(q))
+    live = np.arange(q)
+    fill = np.full((q, max(0, width - ids.shape[1])), -1)
+    ids, sims = np.hstack([ids, fill]), np.hstack([sims, np.full(fill.shape, -np.inf)])
+    opened = np.hstack([opened, np.zeros(fill.shape, dtype=bool)])
+    while len(live):
+        waiting = np.where(opened[live] | (ids[live] < 0), -np.inf, sims[live])
+        best = np.argsort(-waiting, axis=1, kind="stable")[:, :4]
+        some = np.take_along_axis(waiting, best, axis=1) > -np.inf
+        going = some[:, 0]
+        live, best, some = live[going], best[going], some[going]
+        if not len(live):
+            break
+        opened[live[:, None], best] |= some
+        near = links[np.where(some, ids[live[:, None], best], 0)]
+        near = np.where(some[:, :, None], near, -1).reshape(len(live), -1)
+        near = np.sort(near, axis=1)
+        near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
+        near = np.where(seen[live[:, None], near], -1, near)
+        seen[live[:, None], near] = True
+        all_ids = np.hstack([ids[live], near])
+        all_sims = np.hstack([sims[live], score(near, live)])
+        all_opened = np.hstack([opened[live], np.zeros(near.shape, dtype=bool)])
+        order = np.argsort(-all_sims, axis=1, kind="stable")[:, : ids.shape[1]]
+        ids[live], sims[live] = np.take_along_axis(all_ids, order, axis=1), np.take_along_axis(all_sims, order, axis=1)
+        opened[live] = np.take_along_axis(all_opened, order, axis=1)
+    return ids, sims
+
+
+def choose(x: np.ndarray, ids: np.ndarray, sims: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` neighbours of each node: first those closer to it than to any chosen one, then the nearest."""
+    order = np.argsort(-sims, axis=1, kind="stable")[:, : 3 * most]
+    ids, sims = np.take_along_axis(ids, order, axis=1), np.take_along_axis(sims, order, axis=1)
+    between = np.einsum("bcd,bed->bce", x[ids], x[ids])
+    taken = np.zeros(ids.shape, dtype=bool)
+    for c in range(ids.shape[1]):
+        closest = np.where(taken, between[:, c], -np.inf).max(axis=1)
+        taken[:, c] = (ids[:, c] >= 0) & (sims[:, c] > closest)
+    order = np.argsort(np.where(ids < 0, 2, ~taken), axis=1, kind="stable")[:, :most]
+    chosen = np.take_along_axis(ids, order, axis=1)
+    return np.pad(chosen, ((0, 0), (0, most - chosen.shape[1])), constant_values=-1)
+
+
+def _join(links: np.ndarray, x: np.ndarray, nodes: np.ndarray, near: np.ndarray, sims: np.ndarray) -> None:
+    """Link new nodes to the best of the nodes found near them, and those back to them."""
+    most = links.shape[1]
+    links[nodes] = choose(x, near, sims, most)
+    source, target = np.repeat(nodes, most), links[nodes].ravel()
+    source, target = source[target >= 0], target[target >= 0]
+    order = np.lexsort((-np.einsum("nd,nd->n", x[source], x[target]), target))
+    source, target = source[order], target[order]
+    hosts, first, counts = np.unique(target, return_index=True, return_counts=True)
+    place = np.arange(len(target)) - np.repeat(first, counts)
+    fits = place < most
+    back = np.full((len(hosts), most), -1)
+    back[np.repeat(np.arange(len(hosts)), counts)[fits], place[fits]] = source[fits]
+    ids = np.sort(np.hstack([links[hosts], back]), axis=1)
+    ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = -1
+    sims = np.where(ids < 0, -np.inf, np.einsum("hmd,hd->hm", x[ids], x[hosts]))
+    links[hosts] = choose(x, ids, sims, most)
+
+
+def build(x: np.ndarray, seed: int = 1) -> np.ndarray:
+    """Links (layer, node, neighbour) of all vectors, lowest layer first; node 0 lies on every layer.
+
+    Nodes join in groups no larger than the graph so far, so that each group is
+    searched at once.
+    """
+    n, rng = len(x), np.random.default_rng(seed)
+    level = np.floor(-np.log(1 - rng.random(n)) / np.log(NEIGHBOURS)).astype(int)
+    level[0] = level.max(initial=0)
+    layers = [np.full((n, NEIGHBOURS * (2 if not at else 1)), -1) for at in range(level[0] + 1)]
+    done = 1
+    while done < n:
+        nodes = np.arange(done, min(n, done + min(done, 512)))
+        mates = x[nodes] @ x[nodes].T
+        np.fill_diagonal(mates, -np.inf)
+        near = np.zeros((len(nodes), 1), dtype=np.int64)
+        for at in range(len(layers) - 1, -1, -1):
+            near, sims = beam_search(layers[at], x, x[nodes], near, WIDTH)
+            joins = level[nodes] >= at
+            if joins.any():
+                own = np.where(joins, mates[joins], -np.inf)
+                best = np.argsort(-own, axis=1, kind="stable")[:, :NEIGHBOURS]
+                scores = np.take_along_axis(own, best, axis=1)
+                found = np.where(scores > -np.inf, nodes[best], -1)
+                _join(layers[at], x, nodes[joins], np.hstack([near[joins], found]), np.hstack([sims[joins], scores]))
+            near = near[:, :8]
+        done += len(nodes)
+    width = NEIGHBOURS * 2
+    return np.stack([np.pad(links, ((0, 0), (0, width - links.shape[1])), constant_values=-1) for links in layers]).astype(np.int32)
+
+
+def nearest(layers: np.ndarray, x: np.ndarray, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` most similar nodes found for each query, and their similarities."""
+    near = np.zeros((len(queries), 1), dtype=np.int64)
+    for links in layers[:0:-1]:
+        near = beam_search(links, x, queries, near, 8)[0]
+    return beam_search(layers[0], x, queries, near, width)
+
+
+def within(layers: np.ndarray, x: np.ndarray, queries: np.ndarray, least: float, audits: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, node) with a similarity of ``least`` or more.
+
+    The beam doubles until it finds all that a full scan finds for the audited
+    queries, as far as it can hold it.  Queries whose whole beam lies within the limit
+    may have more such nodes, so they are compared with all; so is every query if
+    the widest beam fails its audit.
+    """
+    audited = np.linspace(0, len(queries) - 1, min(audits, len(queries))).astype(int)
+    truth = (queries[audited] @ x.T >= least).sum(axis=1)
+    width, passed = WIDTH // 2, False
+    while not passed and width < min(len(x), 4 * WIDTH):
+        width *= 2
+        found = (nearest(layers, x, queries[audited], width)[1] >= least).sum(axis=1)
+        passed = bool((found >= np.minimum(truth, width)).all())
+    pairs, scanned = [], np.arange(len(queries))
+    if passed:
+        ids, sims = nearest(layers, x, queries, width)
+        full = sims[:, -1] >= least
+        query, place = np.nonzero((sims >= least) & ~full[:, None])
+        pairs.append((query, ids[query, place]))
+        scanned = scanned[full]
+    for at in range(0, len(scanned), 512):
+        part = scanned[at : at + 512]
+        query, node = np.nonzero(queries[part] @ x.T >= least)
+        pairs.append((part[query], node))
+    query, node = (np.concatenate([p[i] for p in pairs]) if pairs else np.zeros(0, dtype=np.int64) for i in range(2))
+    return query, node
