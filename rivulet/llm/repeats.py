@@ -88,8 +88,13 @@ def _columns(names: str, *values: np.ndarray) -> pa.RecordBatch:
 
 
 def repeated(table: DataFrame, what: str) -> DataFrame:
-    """The rows whose value of ``what`` occurs more than once, with its number of times."""
-    again = table.groupBy(what).agg(F.count("*").alias("times")).where("times > 1").withColumnRenamed(what, "again")
+    """The rows whose value of ``what`` occurs more than once, with its number of times.
+
+    Values are counted under their complement.  Spark therefore deals both sides of the
+    join out anew, and only then can it split a frequent value over tasks.
+    """
+    again = table.groupBy(F.bitwise_not(what).alias("other")).agg(F.count("*").alias("times")).where("times > 1")
+    again = again.select(F.bitwise_not("other").alias("again"), "times")
     return table.join(again, F.col(what) == F.col("again")).drop("again")
 
 
