@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import stored
@@ -138,8 +138,9 @@ def near_copies(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     component = component_of(links_within(marks.select("fingerprint"), radius))
     grouped = marks.join(component, F.col("fingerprint") == F.col("node"), "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
-    first = F.min("first").over(Window.partitionBy("component"))
-    grouped = grouped.select(F.col("fingerprint").alias("mark"), first.alias("component_id"))
+    first = grouped.groupBy(F.bitwise_not("component").alias("other")).agg(F.min("first").alias("component_id"))
+    first = first.select(F.bitwise_not("other").alias("of"), "component_id")  # dealt out anew, so that large groups can be split
+    grouped = grouped.join(first, F.col("component") == F.col("of")).select(F.col("fingerprint").alias("mark"), "component_id")
     return marked.join(grouped, F.col("fingerprint") == F.col("mark")).select("doc_id", "fingerprint", "component_id")
 
 
