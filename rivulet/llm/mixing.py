@@ -88,7 +88,8 @@ def mix_plan(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tu
         .groupBy("of", "last_range")
         .agg(F.max(F.when(F.col("reached") <= F.col("partial"), F.col("draw"))).alias("last_draw"))
     )
-    return targets.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "partial")
+    # Written out, so that Spark knows its size and sends a small plan to the documents, not the texts to the plan.
+    return stored(targets.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "partial"), "mix-plan")
 
 
 def mix_rows(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
