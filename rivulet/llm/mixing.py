@@ -21,7 +21,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 
 def text_quality(text: Column) -> Column:
     """Quality weight from 0.05 to 1: the share of letters and white space in the text, squared."""
-    share = F.length(F.regexp_replace(text, r"[^\p{L}\s]++", "")) / F.length(text)
+    share = F.length(F.regexp_replace(text, r"[^\p{L}\s]++", "")) / F.nullif(F.length(text), F.lit(0))
     return F.greatest(F.coalesce(share * share, F.lit(0.0)), F.lit(0.05))
 
 
