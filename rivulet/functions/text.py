@@ -37,7 +37,7 @@ def split_keep_inner(c, sep: str) -> Column:
 
 def strip_controls(c) -> Column:
     """Remove every character up to U+0020 (spaces, tabs, CR, LF and other controls) from both ends."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def decode_utf8(c) -> Column:
@@ -51,7 +51,7 @@ def status_value(token) -> Column:
     ``try_cast`` alone would accept surrounding blanks, so the pattern is checked first.
     """
     token = _col(token)
-    return F.when(token.rlike(r"^[+-]?[0-9]+$"), token.try_cast("int"))
+    return F.when(token.rlike(r"^[+-]?[0-9]+\z"), token.try_cast("int"))
 
 
 def shortest_decimal(c, max_decimals: int = 17) -> Column:

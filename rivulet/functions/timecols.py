@@ -60,7 +60,7 @@ def batch_key(ts, length) -> Column:
 def key_millis(key) -> Column:
     """Milliseconds named by a key of the form '<digits> ms', else NULL (also when out of range)."""
     key = _col(key)
-    return F.when(key.rlike(r"^[0-9]+ ms$"), F.regexp_extract(key, r"^([0-9]+) ms$", 1).try_cast("bigint"))
+    return F.when(key.rlike(r"^[0-9]+ ms\z"), F.regexp_extract(key, r"^([0-9]+) ms\z", 1).try_cast("bigint"))
 
 
 def key_time(key) -> Column:

@@ -160,7 +160,7 @@ def report_lines(itemsets: DataFrame, rules: DataFrame) -> DataFrame:
     return sets.unionByName(rl)
 
 
-def pair_clusters(itemsets: DataFrame, max_rounds: int = 64) -> DataFrame:
+def pair_clusters(itemsets: DataFrame) -> DataFrame:
     """Connected components of the graph whose edges are the frequent 2-itemsets.
 
     Each item starts labelled by itself and repeatedly takes the smallest label
@@ -171,15 +171,12 @@ def pair_clusters(itemsets: DataFrame, max_rounds: int = 64) -> DataFrame:
     pairs = itemsets.where(F.size("items") == 2).select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
     edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).cache()
     labels = edges.select(F.col("a").alias("item")).distinct().withColumn("cluster", F.col("item")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = edges.join(labels.withColumnRenamed("item", "b"), "b").select(F.col("a").alias("item"), "cluster")
         new = labels.unionByName(offered).groupBy("item").agg(F.min("cluster").alias("cluster")).checkpoint()
         changed = new.join(labels.withColumnRenamed("cluster", "_old"), "item").where(F.col("cluster") != F.col("_old")).limit(1).count()
         labels = new
-        if not changed:
-            break
-    else:
-        raise RuntimeError("labels did not settle; raise max_rounds")
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster").select("item", "cluster", "cluster_size")
 

@@ -116,7 +116,7 @@ def with_log_time(records: DataFrame) -> DataFrame:
     stamp = F.get(F.col("tokens"), 3)
     zone = F.get(F.col("tokens"), 4)
     months = "|".join(MONTHS)
-    ok = stamp.rlike(rf"^\[[0-9]{{2}}/({months})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$") & zone.rlike(r"^[+-][0-9]{4}\]$")
+    ok = stamp.rlike(rf"^\[[0-9]{{2}}/({months})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z") & zone.rlike(r"^[+-][0-9]{4}\]\z")
     parsed = F.try_to_timestamp(F.concat(stamp, F.lit(" "), zone), F.lit("'['dd/MMM/yyyy:HH:mm:ss Z']'"))
     return records.withColumn("log_time", F.when(ok, parsed))
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.sources import fs, landing
+
 EVENT_SCHEMA = T.StructType(
     [T.StructField("received_at", T.TimestampType(), True), T.StructField("body", T.BinaryType(), True)]
 )
@@ -43,8 +45,9 @@ def endpoint_folder(root: str, endpoint: str) -> str:
 
 
 def collector_stream(spark: SparkSession, endpoint: str, folder: str, max_files: int | None = None) -> DataFrame:
-    """Events landed by one collector endpoint, as ``feed, received_at, body``."""
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    """Events landed by one collector endpoint, as ``feed, received_at, body``; none if it has landed nothing yet."""
+    fs.ensure_folder(spark, folder)
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFileAge", landing.ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(folder).select(F.lit(endpoint).alias("feed"), "received_at", "body")
@@ -70,7 +73,7 @@ def line_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def line_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The text feed landed as Parquet files of ``received_at, value``."""
-    reader = spark.readStream.schema(LINE_FEED_SCHEMA)
+    reader = spark.readStream.schema(LINE_FEED_SCHEMA).option("maxFileAge", landing.ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(folder)
@@ -89,14 +92,14 @@ def broker_stream(
 
     ``readers`` asks for at least that many read tasks; ``max_offsets`` bounds
     each micro-batch.  Read positions live in the query's checkpoint, so a
-    restart resumes where the last committed batch ended.
+    restart resumes where the last committed batch ended.  Records that the
+    broker deleted before they were read raise an error.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topics)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
     if group:
         reader = reader.option("groupIdPrefix", group)
@@ -109,7 +112,7 @@ def broker_stream(
 
 def broker_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Broker records landed as Parquet files in the broker record schema."""
-    reader = spark.readStream.schema(BROKER_RECORD_SCHEMA)
+    reader = spark.readStream.schema(BROKER_RECORD_SCHEMA).option("maxFileAge", landing.ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(folder)

@@ -42,22 +42,7 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    fs.mkdirs(p)

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from rivulet.sources import fs
 
+#: Spark skips files much older than the newest by default; a moved or copied file keeps its old time and must count.
+ANY_AGE = "36500d"
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType(), True),
@@ -63,7 +66,7 @@ def landed_lines(
     """
     if max_files and max_bytes:
         raise ValueError("bound a micro-batch by files or by bytes, not both")
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     if max_bytes:
@@ -72,9 +75,3 @@ def landed_lines(
         reader = reader.option("pathGlobFilter", pattern)
     files = reader.load(directory).select("value", "_metadata")
     return file_lines(files, fs.qualified(spark, root) if root else None)
-
-
-def landed_lines_batch(spark: SparkSession, directory: str, root: str | None = None) -> DataFrame:
-    """The same lines read once, as a static table."""
-    files = spark.read.format("text").option("wholetext", True).load(directory).select("value", "_metadata")
-    return file_lines(files, fs.qualified(spark, root) if root else None)

@@ -76,7 +76,8 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, partition_c
     sample = _first_data_file(spark, path)
     if sample is None:
         return spark.createDataFrame([], schema)
-    file_columns = set(spark.read.parquet(sample).columns) | {partition_column}
+    in_path = {partition_column} if f"/{partition_column}=" in sample else set()
+    file_columns = set(spark.read.parquet(sample).columns) | in_path
     missing = [f.name for f in schema.fields if f.name not in file_columns]
     if missing:
         raise StoreSchemaError(f"store {path} lacks declared column(s): {', '.join(missing)}")

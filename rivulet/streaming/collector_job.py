@@ -74,7 +74,7 @@ class RequestSummaryJob:
             )
             write_store(summary, self.store, partitions=recount.writers(tagged.sparkSession, batches))
             if self.echo and self.preview_rows:
-                self.echo(f"========= micro-batch {batch_id} =========")
+                self.echo(f"micro-batch {batch_id}:")
                 for r in summary.orderBy("key", F.col("numRequests").desc(), "referer").limit(self.preview_rows).collect():
                     self.echo(f"{r['key']}\t{r['referer']}\t{r['numRequests']}")
             summary.unpersist()

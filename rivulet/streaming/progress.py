@@ -12,8 +12,8 @@ class CheckpointMismatch(RuntimeError):
 
 
 def has_progress(spark: SparkSession, checkpoint: str) -> bool:
-    """Whether the checkpoint records at least one committed micro-batch."""
-    return any(not n.startswith(".") for n in fs.names(spark, f"{checkpoint.rstrip('/')}/commits"))
+    """Whether the checkpoint records at least one planned micro-batch, written or not."""
+    return any(not n.startswith(".") for n in fs.names(spark, f"{checkpoint.rstrip('/')}/offsets"))
 
 
 def refuse_fresh_checkpoint(spark: SparkSession, checkpoint: str, *outputs: str) -> None:
@@ -25,7 +25,7 @@ def refuse_fresh_checkpoint(spark: SparkSession, checkpoint: str, *outputs: str)
     if has_progress(spark, checkpoint):
         return
     for out in outputs:
-        if out and fs.has_files(spark, out):
+        if out and (fs.has_files(spark, out) or fs.exists(spark, f"{out.rstrip('/')}/_spark_metadata")):
             raise CheckpointMismatch(
                 f"checkpoint {checkpoint} has no progress but {out} holds data; resume with the old checkpoint or write elsewhere"
             )

@@ -37,7 +37,7 @@ class LineFeedWordCounts:
         if self.out:
             counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_end").parquet(self.out)
         if self.echo and self.preview_rows:
-            self.echo(f"========= micro-batch {batch_id} =========")
+            self.echo(f"micro-batch {batch_id}:")
             for r in counts.limit(self.preview_rows).collect():
                 self.echo(f"({r['word']},{r['n']})")
         counts.unpersist()

@@ -131,7 +131,7 @@ def test_access_log_parsing(spark):
         b"200 5",
         b"h3 x - 5",
         b"h3 x 3000000000 5",
-        b"flume1,line1,a,b,c",
+        b"no-blank,in,this,line",
         b"",
         b"a\xffb 7 8",
         b" 301 x",
@@ -360,3 +360,20 @@ def test_heavy_hitters_and_approx_distinct(spark):
                                        "timestamp timestamp, word string")
     approx = words_rows.groupBy(F.lit(1)).agg(F.approx_count_distinct("word", 0.01).alias("e")).first()["e"]
     assert abs(approx - 5000) <= max(2, 0.05 * 5000)
+
+
+def test_clusters_settle_on_long_chains(spark):
+    from rivulet.operators.baskets import pair_clusters
+
+    chain = spark.createDataFrame([([i, i + 1],) for i in range(70)], "items array<int>")
+    rows = pair_clusters(chain).collect()
+    assert {r["cluster"] for r in rows} == {0} and len(rows) == 71
+
+
+def test_patterns_cover_the_whole_text(spark):
+    from rivulet.functions.text import status_value
+    from rivulet.functions.timecols import key_millis
+
+    df = spark.createDataFrame([("200",), ("200\n",), ("200\r",), ("17 ms",), ("17 ms\n",)], "v string")
+    got = df.select(status_value("v").alias("status"), key_millis("v").alias("ms")).collect()
+    assert [tuple(r) for r in got] == [(200, None), (None, None), (None, None), (None, 17), (None, None)]

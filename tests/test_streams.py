@@ -57,7 +57,7 @@ def test_team_job_batches_and_quarantine(spark, landing):
     assert sorted(n for n in os.listdir(out) if n.startswith("key=")) == ["key=1767571204000 ms", "key=1767571212000 ms"]
     q = job.read_quarantine().collect()
     assert [(r["source_file"], r["line_no"], r["reason"]) for r in q] == [("incoming/roster/r2.csv", 2, "too_few_fields")]
-    assert any(p.startswith("=========") for p in printed)
+    assert any("(micro-batch" in p for p in printed)
 
 
 def test_team_job_one_file_per_batch_and_restart_with_replay(spark, landing):
@@ -115,6 +115,8 @@ def test_ingest_running_totals_backlog_and_upsert(spark, landing):
     again = spark.createDataFrame([("1767571204000 ms", "incoming/roster/r0.csv", "X", 2)], "key string, source string, teamId string, numRows bigint")
     up.merge(again, 99)
     assert sorted(map(tuple, up.read().collect())) == before
+    with pytest.raises(CheckpointMismatch):
+        TotalsUpsert(spark, indir, os.path.join(landing, "upsert"), os.path.join(landing, "c5"), root=landing).start()
 
 
 def test_collector_job_and_event_ingest(spark, scratch):
@@ -174,7 +176,7 @@ def test_line_feed_counts_per_arrival_batch(spark, scratch):
     got = sorted((r["batch_end"].replace(tzinfo=dt.timezone.utc), r["word"], r["n"]) for r in spark.read.parquet(out).collect())
     b1, b2 = T0 + dt.timedelta(seconds=5), T0 + dt.timedelta(seconds=10)
     assert got == [(b1, "", 1), (b1, "a", 3), (b1, "b", 1), (b2, "", 1)]
-    assert printed and printed[0].startswith("=========")
+    assert printed and printed[0] == "micro-batch 0:"
 
 
 def test_topic_sliding_stream_emits_final_windows(spark, scratch):
@@ -265,3 +267,22 @@ def test_running_requests_per_referer_across_restarts(spark, scratch):
     job = C.RunningRequests(spark, feeds, table, ckpt)
     job.start().awaitTermination()
     assert sorted(map(tuple, job.read().collect())) == [("h1", 3), ("h2", 1), ("h3", 1)]
+
+
+def test_old_files_and_empty_feeds_are_read(spark, scratch):
+    from rivulet.sources import feeds, landing
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    for name, age in (("new.csv", 0), ("old.csv", 8 * 86400)):
+        path = os.path.join(folder, name)
+        with open(path, "w") as f:
+            f.write(name)
+        os.utime(path, (1_760_000_000 - age,) * 2)
+
+    def drained(stream, name):
+        stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
+        return spark.table(name).count()
+
+    assert drained(landing.landed_lines(spark, folder), "aged_lines") == 2
+    assert drained(feeds.collector_stream(spark, "made-up:1", os.path.join(scratch, "none")), "empty_feed") == 0
