@@ -157,13 +157,14 @@ def distinct_referers_per_window(records: DataFrame, length="1 hour", approximat
 def heavy_hitters(df: DataFrame, group_col: str, item_col: str, share: float, count_col: str, total_col: str) -> DataFrame:
     """Items holding at least ``share`` of their group's rows, with their counts and the group total.
 
-    Counts are exact, which meets any error bound: both aggregates combine
+    Counts are exact, which meets any error bound: the aggregate combines
     inside each task before the shuffle, so a hot item costs one partial row
-    per task, and the per-group totals are joined on the group key instead of
-    being gathered by a window over the whole group.
+    per task.  The group totals are sums of the same counts, so the rows are read
+    once, and they are joined on the group key instead of being gathered by a
+    window over the whole group.
     """
     counts = df.groupBy(group_col, item_col).agg(F.count(F.lit(1)).alias(count_col))
-    totals = df.groupBy(group_col).agg(F.count(F.lit(1)).alias(total_col))
+    totals = counts.groupBy(group_col).agg(F.sum(count_col).alias(total_col))
     return (
         counts.join(totals, group_col)
         .where(F.col(count_col) >= F.lit(share) * F.col(total_col))
@@ -181,58 +182,35 @@ def sessions(events: DataFrame, key: str, ts: str, gap="30 minutes", chunk="1 ho
 
     A hot key may hold a large share of all rows, so no step orders all of one
     key's rows in one task.  Rows are first reduced to distinct (key, ts) with
-    counts and cut into ``chunk``-long slices of time; gaps are found inside each
-    (key, slice).  Only one summary row per slice (first and last time, last
-    session start) then goes through a per-key window, and that window's size
-    is bounded by the time span over ``chunk``, not by the number of rows.
-    Events with equal times share a session.
+    counts and cut into ``chunk``-long slices of time.  Each (key, slice) is split
+    into fragments at its gaps, and only the fragments go through a per-key
+    window.  A slice holds at most ``chunk / gap + 1`` fragments, so that window is
+    bounded by the time span, not by the number of rows.  Events with equal times
+    share a session.
     """
-    gap_us, chunk_us = micros_of(gap), micros_of(chunk)
+    gap_us, chunk_us = F.lit(micros_of(gap)), F.lit(micros_of(chunk))
     points = events.select(key, F.unix_micros(ts).alias("_t")).groupBy(key, "_t").agg(F.count(F.lit(1)).alias("_c"))
-    points = points.withColumn("_slice", F.floor(F.col("_t") / F.lit(chunk_us)).cast("bigint"))
+    points = points.withColumn("_slice", F.floor(F.col("_t") / chunk_us).cast("bigint"))
 
     in_slice = Window.partitionBy(key, "_slice").orderBy("_t")
-    prev = F.lag("_t").over(in_slice)
-    marked = points.withColumn("_starts", F.when(prev.isNull(), None).otherwise(F.col("_t") - prev > F.lit(gap_us)))
-    marked = marked.withColumn(
-        "_local", F.sum(F.when(F.col("_starts"), 1).otherwise(0)).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    points = points.withColumn("_after_gap", F.when(F.col("_t") - F.lag("_t").over(in_slice) > gap_us, 1).otherwise(0))
+    points = points.withColumn("_part", F.sum("_after_gap").over(in_slice))
+    fragments = points.groupBy(key, "_slice", "_part").agg(
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.sum("_c").alias("_c")
     )
 
-    fragments = marked.groupBy(key, "_slice", "_local").agg(
-        F.min("_t").alias("_fs"), F.max("_t").alias("_fe"), F.sum("_c").alias("_fc")
-    )
-    slices = fragments.groupBy(key, "_slice").agg(
-        F.min("_fs").alias("_first"),
-        F.max("_fe").alias("_last"),
-        F.max(F.when(F.col("_local") > 0, F.col("_fs"))).alias("_last_start_inside"),
-    )
-    across = Window.partitionBy(key).orderBy("_slice")
-    slices = slices.withColumn("_prev_last", F.lag("_last").over(across))
-    slices = slices.withColumn(
-        "_first_starts", F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > F.lit(gap_us))
-    )
-    # The latest session start at or before the end of each slice.
-    slices = slices.withColumn(
-        "_open_start",
-        F.coalesce(F.col("_last_start_inside"), F.when(F.col("_first_starts"), F.col("_first"))),
-    )
-    slices = slices.withColumn(
-        "_carried", F.last("_open_start", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    )
-
-    fragments = fragments.join(slices.select(key, "_slice", "_first_starts", "_carried", "_first"), [key, "_slice"])
-    start = F.when(
-        F.col("_local") > 0, F.col("_fs")
-    ).when(F.col("_first_starts"), F.col("_first")).otherwise(F.col("_carried"))
+    across = Window.partitionBy(key).orderBy("_start")
+    joined = F.col("_start") - F.lag("_end").over(across) <= gap_us
+    fragments = fragments.withColumn("_opens", F.when(F.coalesce(joined, F.lit(False)), None).otherwise(F.col("_start")))
+    fragments = fragments.withColumn("_session", F.max("_opens").over(across))
     return (
-        fragments.withColumn("_session", start)
-        .groupBy(key, "_session")
-        .agg(F.max("_fe").alias("_end"), F.sum("_fc").alias("requests"))
+        fragments.groupBy(key, "_session")
+        .agg(F.max("_end").alias("_end"), F.sum("_c").cast("bigint").alias("requests"))
         .select(
             key,
             F.timestamp_micros("_session").alias("session_start"),
             F.timestamp_micros("_end").alias("session_end"),
-            F.col("requests").cast("bigint").alias("requests"),
+            "requests",
         )
     )
 

@@ -120,9 +120,10 @@ def lateness_profile(messages: DataFrame, chunk_offsets: int = 1 << 20) -> DataF
     of ``chunk_offsets`` offsets, and across the per-block maxima, whose number
     grows only with the partition length over ``chunk_offsets``.
     """
-    recs = distinct_records(messages).select(
+    # The join below drops nulls in its keys; dropped here, its two sides are alike and share one scan and shuffle.
+    recs = distinct_records(messages.dropna(subset=["topic", "partition"])).select(
         "topic", "partition", "offset", F.unix_micros("timestamp").alias("_t")
-    ).withColumn("_block", F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("bigint"))
+    ).withColumn("_block", F.coalesce(F.floor(F.col("offset") / F.lit(chunk_offsets)), F.lit(0)))
     part = ["topic", "partition"]
     in_block = Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     local = recs.withColumn("_prev_max", F.max("_t").over(in_block))

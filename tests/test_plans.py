@@ -56,3 +56,17 @@ def test_scans_read_only_the_columns_used(spark, sf001, plan, schemas):
 def test_top_k_is_not_a_full_sort(spark, sf001, plan):
     text = formatted(plan(spark, sf001))
     assert "TakeOrderedAndProject" in text
+
+
+ONE_SCAN = [
+    logs.referer_sessions, logs.referer_heavy_hitters, words.word_heavy_hitters, words.message_lateness_profile,
+    roster.roster_duplicate_files,
+]
+
+
+@pytest.mark.parametrize("plan", ONE_SCAN, ids=[p.__name__ for p in ONE_SCAN])
+def test_table_is_read_once(spark, sf001, plan):
+    df = plan(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
