@@ -113,31 +113,35 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(same, ["items", "freq"], "left_anti")
 
 
-def recommendations(baskets: DataFrame, rules: DataFrame, item_counts: DataFrame) -> DataFrame:
+def recommendations(baskets: DataFrame, rules: DataFrame, item_counts: DataFrame, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """For each basket, the sorted distinct consequents of rules whose antecedent it holds and whose consequent it lacks.
 
-    Each rule is keyed by the rarest item of its antecedent, so a basket meets
-    only the rules whose rarest item it holds; containment of the rest of the
-    antecedent is checked on the joined pair.  Baskets with no prediction get
-    an empty array.
+    Each rule is keyed by the rarest item of its antecedent, and a basket meets
+    only the rules keyed by one of its items; containment of the rest is checked on
+    the pair.  Keys are frequent items, of which there are at most the mean basket size
+    over the minimum support, so their list is sent along as a constant.  The rules
+    are broadcast if their measured size is below ``broadcast_bytes``; otherwise the
+    join shuffles and adaptive execution splits hot keys.  ``line_no`` identifies a
+    basket.  Baskets with no prediction get an empty array.
     """
-    ranked_items = item_counts.select(F.col("item"), F.col("baskets").alias("_cnt"))
-    keyed = rules.select("antecedent", F.col("consequent")[0].alias("_y"))
-    exploded = keyed.select("antecedent", "_y", F.explode("antecedent").alias("item"))
-    pivots = (
-        exploded.join(ranked_items, "item")
-        .groupBy("antecedent", "_y")
-        .agg(F.min(F.struct("_cnt", "item")).alias("_p"))
-        .select("antecedent", "_y", F.col("_p.item").alias("item"))
-    )
-    basket_items = baskets.select("line_no", "items", F.explode("items").alias("item"))
-    matched = basket_items.join(pivots, "item").where(
-        F.size(F.array_except("antecedent", "items")) == 0
-    ).where(~F.array_contains("items", F.col("_y")))
-    predicted = matched.groupBy("line_no").agg(F.array_sort(F.collect_set("_y")).alias("prediction"))
-    return baskets.select("line_no").join(predicted, "line_no", "left").select(
-        "line_no", F.coalesce("prediction", F.array().cast("array<string>")).alias("prediction")
+    rarity = item_counts.select("item", F.col("baskets").alias("_count"))
+    keyed = rules.select("antecedent", F.col("consequent")[0].alias("_y"), F.explode("antecedent").alias("item"))
+    keyed = keyed.join(rarity, "item").groupBy("antecedent", "_y").agg(F.min(F.struct("_count", "item")).alias("_rarest"))
+    keyed = keyed.select("antecedent", "_y", F.col("_rarest.item").alias("item")).persist()
+    found = keyed.agg(
+        F.collect_set("item").alias("keys"), F.sum(F.length(F.array_join("antecedent", " ")) + F.length("_y") + 64).alias("bytes")
+    ).first()
+    if (found["bytes"] or 0) <= broadcast_bytes:
+        keyed = F.broadcast(keyed)
+    keys = F.array(*[F.lit(k) for k in found["keys"]]).cast("array<string>")
+    held = baskets.select("line_no", "items", F.explode_outer(F.array_intersect("items", keys)).alias("item")).alias("b")
+    applies = (
+        (F.col("b.item") == F.col("r.item"))
+        & (F.size(F.array_except("r.antecedent", "b.items")) == 0)
+        & ~F.array_contains("b.items", F.col("r._y"))
     )
+    matched = held.join(keyed.alias("r"), applies, "left")
+    return matched.groupBy("line_no").agg(F.array_sort(F.collect_set("_y")).alias("prediction"))
 
 
 def report_lines(itemsets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -213,15 +217,16 @@ def sampled_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, error
     ``confidence`` (sample size from :func:`sample_size`), and the sample is
     mined at ``min_support - error / 2``.  Then every itemset with true support
     at least ``min_support`` appears, none below ``min_support - error`` does,
-    and every estimate is within ``error``.  When the bound asks for at least
-    as many baskets as there are, all baskets are used and supports are exact.
+    and every estimate is within ``error``.  Each basket is drawn independently
+    and at most once; the drawn number varies, so the share aims six standard
+    deviations above the needed size.  It reaches 1 on tables no larger than that.
     """
     n = baskets.count()
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, support_estimate double")
     eps = error / 2.0
     needed = sample_size(d_index(baskets), eps, 1.0 - confidence)
-    sample = baskets if needed >= n else baskets.sample(withReplacement=True, fraction=needed / n, seed=seed)
+    sample = baskets.sample(fraction=min(1.0, (needed + 6 * math.sqrt(needed)) / n), seed=seed)
     mined = Mined(sample, min_support=max(min_support - eps, 1e-9), min_confidence=1.0)
     if mined.n == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, support_estimate double")

@@ -351,6 +351,27 @@ def test_sampled_itemsets_bounds(spark):
         assert truth[s] >= 0.08 and abs(e - truth[s]) <= 0.02
 
 
+def test_itemsets_of_a_sample_smaller_than_the_table(spark):
+    codes = F.array(*[F.when(F.col("id") % m == 0, F.lit(str(m))).otherwise(F.lit("x")) for m in (2, 3, 7)])
+    df = spark.range(60_000).select(F.array_distinct(codes).alias("items")).cache()
+    needed = B.sample_size(B.d_index(df), 0.02, 0.01)
+    assert needed + 6 * needed**0.5 < 30_000
+    est = {tuple(r["items"]): r["support_estimate"] for r in B.sampled_itemsets(df, 0.1, 0.04).collect()}
+    truth = {("2",): 1 / 2, ("3",): 1 / 3, ("7",): 1 / 7, ("2", "3"): 1 / 6, ("x",): 41 / 42}
+    assert all(abs(est[s] - support) <= 0.04 for s, support in truth.items())
+    assert est[("2",)] != 0.5
+
+
+def test_recommendations_with_and_without_broadcast(spark):
+    baskets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a"]), (3, ["a", "b", "c"]), (4, ["z"]), (5, [])], "line_no bigint, items array<string>")
+    rules = spark.createDataFrame([(["a"], ["b"]), (["a", "b"], ["c"])], "antecedent array<string>, consequent array<string>")
+    for limit in (32 << 20, 0):
+        got = B.recommendations(baskets, rules, B.item_support(baskets), broadcast_bytes=limit)
+        assert {r["line_no"]: r["prediction"] for r in got.collect()} == {1: ["c"], 2: ["b"], 3: [], 4: [], 5: []}
+    none = B.recommendations(baskets, rules.limit(0), B.item_support(baskets))
+    assert [r["prediction"] for r in none.collect()] == [[]] * 5
+
+
 def test_heavy_hitters_and_approx_distinct(spark):
     data = [("d1", "hot")] * 500 + [("d1", f"w{i}") for i in range(300)] + [("d1", "mid")] * 5
     df = spark.createDataFrame(data, "g string, item string")
