@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEAM_SUMMARY_SCHEMA = T.StructType(
@@ -69,9 +70,10 @@ def _first_data_file(spark: SparkSession, path: str) -> str | None:
 def read_store(spark: SparkSession, path: str, schema: T.StructType, partition_column: str = "key") -> DataFrame:
     """Read a partitioned store with ``schema``, rejecting files that lack a declared column.
 
-    The columns are checked against one file's footer before the scan, because
-    a Parquet scan with a user schema would silently fill a missing column with
-    NULL; the store itself is listed once, by the scan.
+    A Parquet scan with a user schema fills a missing column with NULL.  One file's
+    footer is checked before the scan, which catches a store of another kind at
+    once.  For the other files the scan itself raises an error at the first NULL in
+    a declared column: stored counts and their groups are never NULL.
     """
     sample = _first_data_file(spark, path)
     if sample is None:
@@ -81,7 +83,13 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, partition_c
     missing = [f.name for f in schema.fields if f.name not in file_columns]
     if missing:
         raise StoreSchemaError(f"store {path} lacks declared column(s): {', '.join(missing)}")
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    stored = spark.read.schema(schema).option("basePath", path).parquet(path)
+    columns = [f.name for f in schema.fields if f.name != partition_column]
+    whole = F.lit(True)
+    for name in columns:
+        whole = whole & F.col(name).isNotNull()
+    message = f"a file of store {path} lacks a declared column or value: {', '.join(columns)}"
+    return stored.where(F.when(whole, F.lit(True)).otherwise(F.raise_error(F.lit(message))))
 
 
 def read_team_store(spark: SparkSession, path: str) -> DataFrame:

@@ -37,6 +37,16 @@ def test_store_missing_a_column_is_rejected(spark, scratch):
         read_team_store(spark, path)
 
 
+@pytest.mark.parametrize("bad_key", ["0 ms", "5 ms", "9 ms"])
+def test_store_with_one_file_missing_a_column_is_rejected(spark, scratch, bad_key):
+    path = os.path.join(scratch, "mixed")
+    for key in ("0 ms", "5 ms", "9 ms"):
+        row = spark.createDataFrame([("A", 1)], "teamId string, numRows bigint")
+        (row.drop("numRows") if key == bad_key else row).write.parquet(f"{path}/key={key}")
+    with pytest.raises(Exception, match="lacks (a )?declared column"):
+        read_team_store(spark, path).groupBy("key").count().collect()
+
+
 def test_compaction_keeps_totals_and_writes_a_new_folder(spark, scratch):
     path = os.path.join(scratch, "store")
     write_store(spark.createDataFrame([("A", 1, "1767571200000 ms"), ("A", 2, "1767571204000 ms"), ("B", 5, "x")],
