@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -75,7 +75,9 @@ class RequestSummaryJob:
             write_store(summary, self.store, partitions=recount.writers(tagged.sparkSession, batches))
             if self.echo and self.preview_rows:
                 self.echo(f"micro-batch {batch_id}:")
-                for r in summary.orderBy("key", F.col("numRequests").desc(), "referer").limit(self.preview_rows).collect():
+                largest = Window.partitionBy("key").orderBy(F.desc("numRequests"), "referer")
+                shown = summary.withColumn("nth", F.row_number().over(largest)).where(F.col("nth") <= self.preview_rows)
+                for r in shown.orderBy("key", "nth").toLocalIterator():
                     self.echo(f"{r['key']}\t{r['referer']}\t{r['numRequests']}")
             summary.unpersist()
         finally:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -13,38 +13,69 @@ from rivulet.functions.timecols import micros_of
 from rivulet.operators import words as ops
 from rivulet.sources import fs
 from rivulet.sources.feeds import BROKER_RECORD_SCHEMA
+from rivulet.sources.store import write_store
+from rivulet.streaming import recount
 from rivulet.streaming.progress import refuse_fresh_checkpoint
 from rivulet.streaming.team_job import start_query
 
 
+LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("received_at", T.TimestampType(), True),
+        T.StructField("value", T.StringType(), True),
+        T.StructField("key_ms", T.LongType(), True),
+        T.StructField("key", T.StringType(), True),
+        T.StructField("day", T.DateType(), True),
+        T.StructField("ingest_batch", T.LongType(), True),
+    ]
+)
+
+
 class LineFeedWordCounts:
     """Word counts per 5-second arrival batch of a line feed; nothing carries over between batches.
 
-    With the socket source each line is stamped when its micro-batch reads it,
-    so a 5-second trigger makes each micro-batch one arrival batch and the
-    counts are a plain per-batch aggregate.  Up to ``preview_rows`` counts are
-    printed per batch; when ``out`` is given the counts are also written over
-    partition ``batch_end=<end>`` for each batch the micro-batch holds.
+    Lines of one arrival batch may come in several micro-batches.  With ``out`` the
+    lines are therefore kept in ``<out>-lines``, and every arrival batch that a
+    micro-batch touches is recounted from them and written over its partition
+    ``batch_end=<end>``.  Without ``out`` the counts of each micro-batch are only
+    printed.  Up to ``preview_rows`` counts are printed per arrival batch.
     """
 
     def __init__(self, lines: DataFrame, checkpoint: str, *, interval="5 seconds", out: str | None = None,
                  preview_rows: int = 10, echo: Callable[[str], None] | None = print):
-        self.lines, self.checkpoint, self.interval, self.out = lines, checkpoint, interval, out
+        self.lines, self.checkpoint, self.interval, self.out = lines, checkpoint, interval, out.rstrip("/") if out else None
         self.preview_rows, self.echo = preview_rows, echo
 
     def sink(self, lines: DataFrame, batch_id: int) -> None:
-        counts = ops.batch_word_counts(lines, "received_at", self.interval).persist()
+        batches = 0
         if self.out:
-            counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_end").parquet(self.out)
+            tagged = recount.tag(lines.select("received_at", "value"), "received_at", self.interval, batch_id).persist()
+            recount.keep_raw(tagged, f"{self.out}-lines")
+            lines, batches = recount.touched_rows(tagged, f"{self.out}-lines", LINES_SCHEMA)
+        counts = ops.batch_word_counts(lines, "received_at", self.interval).persist()
+        if batches:
+            write_store(counts, self.out, "batch_end", recount.writers(counts.sparkSession, batches))
         if self.echo and self.preview_rows:
             self.echo(f"micro-batch {batch_id}:")
-            for r in counts.limit(self.preview_rows).collect():
+            most = Window.partitionBy("batch_end").orderBy(F.desc("n"), "word")
+            shown = counts.withColumn("nth", F.row_number().over(most)).where(F.col("nth") <= self.preview_rows)
+            for r in shown.orderBy("batch_end", "nth").toLocalIterator():
                 self.echo(f"({r['word']},{r['n']})")
         counts.unpersist()
+        if self.out:
+            tagged.unpersist()
 
     def start(self, trigger: str | None = "5 seconds") -> StreamingQuery:
+        if self.out:
+            refuse_fresh_checkpoint(self.lines.sparkSession, self.checkpoint, self.out)
         return start_query(self.lines, self.sink, self.checkpoint, trigger)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        schema = "word string, n int, batch_end timestamp"
+        if not self.out or not fs.has_files(spark, self.out):
+            return spark.createDataFrame([], schema).select("batch_end", "word", "n")
+        return spark.read.schema(schema).parquet(self.out).select("batch_end", "word", "n")
+
 
 def sliding_word_stream(records: DataFrame, topics=None, length="60 seconds", slide="2 seconds", delay="3 hours") -> DataFrame:
     """Streaming sliding-window word counts by record time.

@@ -179,6 +179,31 @@ def test_line_feed_counts_per_arrival_batch(spark, scratch):
     assert printed and printed[0] == "micro-batch 0:"
 
 
+def test_line_feed_batch_split_over_micro_batches_and_restarts(spark, scratch):
+    from rivulet.sources.feeds import line_files
+    from rivulet.streaming.progress import CheckpointMismatch
+    from rivulet.streaming.word_jobs import LineFeedWordCounts
+
+    folder, out, ckpt = (os.path.join(scratch, name) for name in ("lines", "counts", "ckpt"))
+    for i in range(3):
+        line = spark.createDataFrame([(T0 + dt.timedelta(seconds=i), "a b" if i else "a")], "received_at timestamp, value string")
+        line.coalesce(1).write.mode("append").parquet(folder)
+    job = LineFeedWordCounts(line_files(spark, folder, max_files=1), ckpt, out=out, preview_rows=1, echo=None)
+
+    def fail_after_write(lines, batch_id):
+        LineFeedWordCounts.sink(job, lines, batch_id)
+        raise RuntimeError("stopped before the commit")
+
+    job.sink = fail_after_write
+    with pytest.raises(Exception, match="stopped before the commit"):
+        job.start("available_now").awaitTermination()
+    del job.sink
+    job.start("available_now").awaitTermination()
+    assert sorted((r["word"], r["n"]) for r in job.read(spark).collect()) == [("a", 3), ("b", 2)]
+    with pytest.raises(CheckpointMismatch):
+        LineFeedWordCounts(line_files(spark, folder), os.path.join(scratch, "fresh"), out=out).start()
+
+
 def test_topic_sliding_stream_emits_final_windows(spark, scratch):
     from rivulet.operators.words import sliding_word_counts
     from rivulet.sources.feeds import broker_files
@@ -222,9 +247,20 @@ def test_recount_reads_only_touched_days_and_batch_range(spark, scratch):
     batch = recount.tag(df.where(F.col("arrived_at") == T0), "arrived_at", "4 seconds", 1)
     stored, batches = recount.touched_rows(batch, scratch, LINES_TABLE_SCHEMA)
     assert batches == 1 and stored.count() == 1
+    scan = spark.read.schema(LINES_TABLE_SCHEMA).parquet(scratch)
+    assert len({os.path.dirname(os.path.dirname(f)) for f in scan.inputFiles()}) == 5
+    touched = [f for f in stored.inputFiles() if "ingest_batch=0" in f]
+    assert touched and all("day=2026-01-05" in f for f in touched)
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    plan = stored._jdf.queryExecution().explainString(mode)
-    assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThanOrEqual(key_ms" in plan
+    assert "GreaterThanOrEqual(key_ms" in stored._jdf.queryExecution().explainString(mode)
+
+
+def test_a_day_of_raw_rows_is_written_by_many_tasks(spark, scratch):
+    from rivulet.streaming import recount
+
+    df = spark.range(0, 8000, numPartitions=8).select(F.lit(T0).alias("arrived_at"), F.col("id").cast("string").alias("line"))
+    recount.keep_raw(recount.tag(df, "arrived_at", "4 seconds", 0), scratch)
+    assert len(spark.read.parquet(scratch).inputFiles()) == 8
 
 
 def test_byte_bounded_drain_gives_the_same_store(spark, landing):
