@@ -124,6 +124,11 @@ WITH {_RECORDS_CTE}
 SELECT referer, count(*) AS numRequests FROM rec GROUP BY referer
 """
 
+REFERER_RUNNING_TOTALS_SQL = f"""
+WITH {_RECORDS_CTE}
+SELECT referer, count(*) AS totalRequests FROM rec GROUP BY referer
+"""
+
 TOP_REFERERS_SQL = f"""
 WITH {_RECORDS_CTE},
 c AS (SELECT referer, count(*) AS numRequests FROM rec GROUP BY referer)
