@@ -1,28 +1,27 @@
-"""Near-duplicate embeddings by cosine, with a small-world graph for each shard.
+"""Near-duplicate embeddings by cosine, in tiles of two shards.
 
 Equal vectors of a label are first folded into one.  The rest are dealt into shards,
-each shard gets a navigable small-world graph, and every vector searches every
-shard of its label.  Pairs found are verified by their cosine in double precision
-and united into components.
+and every vector is compared with every shard of its label, so no link is missed.
+Pairs found are verified by their cosine in double precision and united into
+components.
 """
 
 from __future__ import annotations
 
-import io
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import smallworld
 from rivulet.llm.common import stored
 from rivulet.llm.components import component_of
 from rivulet.llm.vectors import is_finite
 from rivulet.sources.tables import read_table
 
-#: Searches run in single precision with this much room; every pair is verified in double precision.
+#: Vectors are compared in single precision with this much room; every pair is verified in double precision.
 MARGIN = 1e-5
+#: Queries that are compared with a shard at once.
+QUERIES = 512
 
 
 def _vectors(table: pa.Table, vector: str) -> np.ndarray:
@@ -50,37 +49,31 @@ def tile_links(query: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndar
     return names[moved], names[least[moved]]
 
 
-def build_index(key: tuple, shard: pa.Table) -> pa.Table:
-    """One row with the graph, vectors, numbers and copies of a shard."""
-    x = _vectors(shard, "vector")
-    packed = io.BytesIO()
-    layers = smallworld.build(x.astype(np.float32))
-    np.savez(packed, layers=layers, x=x, first=shard.column("first").to_numpy(), copies=shard.column("copies").to_numpy())
-    named = {name: pa.array([k.as_py()], k.type) for name, k in zip(("label", "width", "shard"), key)}
-    return pa.table({**named, "packed": pa.array([packed.getvalue()], pa.binary())})
-
+def compare_shards(least: float):
+    """The function that compares one block of queries with one shard."""
 
-def search_shard(least: float):
-    """The function that searches one shard for one block of queries."""
-
-    def search(key: tuple, queries: pa.Table, index: pa.Table) -> pa.Table:
-        if not queries.num_rows or not index.num_rows:
+    def compare(key: tuple, queries: pa.Table, shard: pa.Table) -> pa.Table:
+        if not queries.num_rows or not shard.num_rows:
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
-        part = np.load(io.BytesIO(index.column("packed")[0].as_py()))
-        x, first, q, number = part["x"], part["first"], _vectors(queries, "query"), queries.column("number").to_numpy()
-        query, node = smallworld.within(part["layers"], x.astype(np.float32), q.astype(np.float32), least - MARGIN)
-        good = np.zeros(len(query), dtype=bool)
-        for at in range(0, len(query), 1 << 16):
-            some = slice(at, at + (1 << 16))
-            good[some] = np.einsum("nd,nd->n", q[query[some]], x[node[some]]) >= least
-        good &= number[query] != first[node]
-        query, node = query[good], node[good]
-        counts = np.bincount(query, part["copies"][node], len(q)).astype(np.int64)
-        a, b = tile_links(number[query], first[node])
-        none = np.zeros(len(a), dtype=np.int64)
-        return pa.table({"a": np.append(number, a), "b": np.append(number, b), "links": np.append(counts, none)})
-
-    return search
+        x, first, copies = _vectors(shard, "vector"), shard.column("first").to_numpy(), shard.column("copies").to_numpy()
+        q, number = _vectors(queries, "query"), queries.column("number").to_numpy()
+        rough, counts, joined = x.astype(np.float32).T, [], []
+        for at in range(0, len(q), QUERIES):
+            some, names = q[at : at + QUERIES], number[at : at + QUERIES]
+            query, node = np.nonzero(some.astype(np.float32) @ rough >= least - MARGIN)
+            good = np.zeros(len(query), dtype=bool)
+            for part in range(0, len(query), 1 << 16):
+                pairs = slice(part, part + (1 << 16))
+                good[pairs] = np.einsum("nd,nd->n", some[query[pairs]], x[node[pairs]]) >= least
+            good &= names[query] != first[node]
+            query, node = query[good], node[good]
+            counts.append(np.bincount(query, copies[node], len(some)).astype(np.int64))
+            joined.append(tile_links(names[query], first[node]))
+        a, b = tile_links(*(np.concatenate(side) for side in zip(*joined)))
+        links = np.concatenate([*counts, np.zeros(len(a), dtype=np.int64)])
+        return pa.table({"a": np.append(number, a), "b": np.append(number, b), "links": links})
+
+    return compare
 
 
 def near_embeddings(vectors: DataFrame, least: float, shard_rows: int = 4096) -> DataFrame:
@@ -100,19 +93,16 @@ def near_embeddings(vectors: DataFrame, least: float, shard_rows: int = 4096) ->
     sizes = folded.groupBy("label", "width").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
     spread = folded.join(sizes, ["label", "width"])
     shard = F.pmod(F.xxhash64("first"), F.col("shards")).cast("int")
-    members = spread.select("label", "width", shard.alias("shard"), "vector", "first", "copies")
-    packed = "label {0}, width int, shard int, packed binary".format(dict(folded.dtypes)["label"])
-    index = stored(members.groupBy("label", "width", "shard").applyInArrow(build_index, packed), "embedding-graphs")
-
     every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    index = index.join(sizes, ["label", "width"]).withColumn("block", every)
+    members = spread.select("label", "width", shard.alias("shard"), "shards", "vector", "first", "copies")
+    members = members.withColumn("block", every).drop("shards")
     queries = spread.select(
         F.col("label").alias("of"), F.col("width").alias("size"), shard.alias("part"), "shards",
         F.col("vector").alias("query"), F.col("first").alias("number"),
     )
     queries = queries.withColumn("against", every).drop("shards")
-    tiles = queries.groupBy("of", "size", "against", "part").cogroup(index.groupBy("label", "width", "shard", "block"))
-    found = stored(tiles.applyInArrow(search_shard(least), "a long, b long, links long"), "embedding-links")
+    tiles = queries.groupBy("of", "size", "against", "part").cogroup(members.groupBy("label", "width", "shard", "block"))
+    found = stored(tiles.applyInArrow(compare_shards(least), "a long, b long, links long"), "embedding-links")
 
     counts = found.where("a = b").groupBy("a").agg(F.sum("links").alias("links"))
     component = component_of(found.where("a != b").select("a", "b"))

@@ -125,33 +125,3 @@ def nearest(layers: np.ndarray, x: np.ndarray, queries: np.ndarray, width: int)
     for links in layers[:0:-1]:
         near = beam_search(links, x, queries, near, 8)[0]
     return beam_search(layers[0], x, queries, near, width)
-
-
-def within(layers: np.ndarray, x: np.ndarray, queries: np.ndarray, least: float, audits: int = 64) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) with a similarity of ``least`` or more.
-
-    The beam doubles until it finds all that a full scan finds for the audited
-    queries, as far as it can hold it.  Queries whose whole beam lies within the limit
-    may have more such nodes, so they are compared with all; so is every query if
-    the widest beam fails its audit.
-    """
-    audited = np.linspace(0, len(queries) - 1, min(audits, len(queries))).astype(int)
-    truth = (queries[audited] @ x.T >= least).sum(axis=1)
-    width, passed = WIDTH // 2, False
-    while not passed and width < min(len(x), 4 * WIDTH):
-        width *= 2
-        found = (nearest(layers, x, queries[audited], width)[1] >= least).sum(axis=1)
-        passed = bool((found >= np.minimum(truth, width)).all())
-    pairs, scanned = [], np.arange(len(queries))
-    if passed:
-        ids, sims = nearest(layers, x, queries, width)
-        full = sims[:, -1] >= least
-        query, place = np.nonzero((sims >= least) & ~full[:, None])
-        pairs.append((query, ids[query, place]))
-        scanned = scanned[full]
-    for at in range(0, len(scanned), 512):
-        part = scanned[at : at + 512]
-        query, node = np.nonzero(queries[part] @ x.T >= least)
-        pairs.append((part[query], node))
-    query, node = (np.concatenate([p[i] for p in pairs]) if pairs else np.zeros(0, dtype=np.int64) for i in range(2))
-    return query, node

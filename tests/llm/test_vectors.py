@@ -31,6 +31,22 @@ def test_embedding_groups_match_brute_force(spark):
     assert embeddings.near_embeddings(table.where("false"), 0.98).count() == 0
 
 
+def test_few_links_between_large_shards_are_all_found(spark):
+    rng = np.random.default_rng(0)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    crowd = unit(rng.normal(size=(10, 16)))[rng.integers(0, 10, 5600)] + 0.25 * rng.normal(size=(5600, 16)) / 4
+    alone = unit(rng.normal(size=(400, 16)))
+    x = np.vstack([crowd, alone, alone + 0.1 * rng.normal(size=(400, 16)) / 4]).astype(np.float32)
+    table = spark.createDataFrame([(i, 1, v.tolist(), "") for i, v in enumerate(x)], SCHEMA)
+    got = {r["vec_id"]: r["n_links"] for r in embeddings.near_embeddings(table, 0.98, shard_rows=3200).collect()}
+    exact = unit(x.astype(float))
+    links = (exact @ exact.T >= 0.98).sum(axis=1) - 1
+    assert [got[i] for i in range(len(x))] == links.tolist()
+
+
 def test_graph_search_finds_neighbours():
     x = np.random.default_rng(4).normal(size=(1500, 16)).astype(np.float32)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
