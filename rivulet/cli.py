@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     tw.add_argument("topics", help="comma-separated topic list")
     tw.add_argument("readers", type=int)
     tw.add_argument("--checkpoint", default="checkpoint/topic-words")
-    tw.add_argument("--delay", default="3 hours", help="how late a record may arrive and still count")
+    tw.add_argument("--out", default="out/topic-words", help="folder that keeps the counts")
     a = p.parse_args(argv)
 
     from rivulet.session import build_session
@@ -53,10 +53,10 @@ def main(argv: list[str] | None = None) -> None:
         LineFeedWordCounts(line_feed(spark, a.host, a.port), a.checkpoint).start("5 seconds").awaitTermination()
     else:
         from rivulet.sources.feeds import broker_stream
-        from rivulet.streaming.word_jobs import TopicSlidingCounts
+        from rivulet.streaming.word_jobs import TopicWordCounts
 
         records = broker_stream(spark, a.brokers, a.topics, group=a.group, readers=a.readers)
-        TopicSlidingCounts(records, a.checkpoint, delay=a.delay).start("2 seconds").awaitTermination()
+        TopicWordCounts(records, a.checkpoint, a.out).start("2 seconds").awaitTermination()
 
 
 if __name__ == "__main__":

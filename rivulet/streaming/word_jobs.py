@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -77,7 +78,65 @@ class LineFeedWordCounts:
         return spark.read.schema(schema).parquet(self.out).select("batch_end", "word", "n")
 
 
-def sliding_word_stream(records: DataFrame, topics=None, length="60 seconds", slide="2 seconds", delay="3 hours") -> DataFrame:
+class TopicWordCounts:
+    """The topic word-count job: counts over the last ``length``, every ``slide``, from several subscribed topics.
+
+    No record is too late; each counts in its own windows.  A micro-batch stores its
+    word counts per slide-long pane in its own folders of ``out``, so a replay
+    writes the same folders again.  Windows are summed from the panes of all
+    micro-batches.  Up to ``preview_rows`` counts are printed for each window that a
+    micro-batch touches.
+    """
+
+    SCHEMA = "key_ms bigint, word string, c bigint, day date, ingest_batch bigint"
+
+    def __init__(self, records: DataFrame, checkpoint: str, out: str, *, topics=None, length="60 seconds", slide="2 seconds",
+                 preview_rows: int = 10, echo: Callable[[str], None] | None = print):
+        if micros_of(length) % micros_of(slide) or micros_of(slide) % 1000:
+            raise ValueError("window length must be a multiple of the slide, and the slide one of a millisecond")
+        self.records, self.checkpoint, self.out, self.topics = records, checkpoint, out.rstrip("/"), topics
+        self.slide, self.slide_ms, self.reach_ms = slide, micros_of(slide) // 1000, (micros_of(length) - micros_of(slide)) // 1000
+        self.preview_rows, self.echo = preview_rows, echo
+
+    def windows(self, panes: DataFrame) -> DataFrame:
+        """Counts per window and word; pane counts of all micro-batches are added before they fan out."""
+        ends = F.sequence(F.col("key_ms"), F.col("key_ms") + F.lit(self.reach_ms), F.lit(self.slide_ms))
+        spread = panes.groupBy("key_ms", "word").agg(F.sum("c").alias("c")).select(F.explode(ends).alias("end_ms"), "word", "c")
+        counts = spread.groupBy("end_ms", "word").agg(F.sum("c").cast("bigint").alias("n"))
+        return counts.select(F.timestamp_millis("end_ms").alias("window_end"), "word", "n")
+
+    def touched_windows(self, panes: DataFrame) -> DataFrame:
+        """The windows that hold any of these panes, from all panes stored in the days around them."""
+        spark, around = panes.sparkSession, range(-(-self.reach_ms // 86_400_000) + 1)
+        days = {r["day"] + dt.timedelta(days=sign * n) for r in panes.select("day").distinct().collect() for n in around for sign in (-1, 1)}
+        folders = [f for f in (f"{self.out}/day={day}" for day in sorted(days)) if fs.has_files(spark, f)]
+        if not folders:
+            return self.windows(panes)
+        stored = spark.read.schema(self.SCHEMA).option("basePath", self.out).parquet(*folders)
+        return self.windows(stored).join(self.windows(panes).select("window_end").distinct(), "window_end", "left_semi")
+
+    def sink(self, records: DataFrame, batch_id: int) -> None:
+        words = recount.tag(ops.message_words(records, self.topics, keep=("timestamp",)), "timestamp", self.slide, batch_id)
+        panes = words.groupBy("key_ms", "word", "day", "ingest_batch").agg(F.count(F.lit(1)).alias("c")).persist()
+        recount.keep_raw(panes, self.out)
+        if self.echo and self.preview_rows:
+            most = Window.partitionBy("window_end").orderBy(F.desc("n"), "word")
+            shown = self.touched_windows(panes).withColumn("nth", F.row_number().over(most)).where(F.col("nth") <= self.preview_rows)
+            for r in shown.orderBy("window_end", "nth").toLocalIterator():
+                self.echo(f"{r['window_end']}\t{r['word']}\t{r['n']}")
+        panes.unpersist()
+
+    def start(self, trigger: str | None = "2 seconds") -> StreamingQuery:
+        refuse_fresh_checkpoint(self.records.sparkSession, self.checkpoint, self.out)
+        return start_query(self.records, self.sink, self.checkpoint, trigger)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not fs.has_files(spark, self.out):
+            return spark.createDataFrame([], "window_end timestamp, word string, n bigint")
+        return self.windows(spark.read.schema(self.SCHEMA).parquet(self.out))
+
+
+def sliding_word_stream(records: DataFrame, topics=None, length="60 seconds", slide="2 seconds", *, delay: str) -> DataFrame:
     """Streaming sliding-window word counts by record time.
 
     Words are counted per slide-long pane first, then each pane count is
@@ -100,7 +159,7 @@ def sliding_word_stream(records: DataFrame, topics=None, length="60 seconds", sl
 
 
 class TopicSlidingCounts:
-    """The topic word-count job: counts over the last ``length``, every ``slide``, from several subscribed topics.
+    """Final topic word counts over the last ``length``, every ``slide``, without records later than ``delay``.
 
     Runs in append mode with a watermark, so each window is emitted once when
     the watermark passes its end; up to ``preview_rows`` counts are printed per
@@ -109,8 +168,8 @@ class TopicSlidingCounts:
     """
 
     def __init__(self, records: DataFrame, checkpoint: str, *, topics=None, length="60 seconds", slide="2 seconds",
-                 delay="3 hours", out: str | None = None, preview_rows: int = 10, echo: Callable[[str], None] | None = print):
-        self.counts = sliding_word_stream(records, topics, length, slide, delay)
+                 delay: str, out: str | None = None, preview_rows: int = 10, echo: Callable[[str], None] | None = print):
+        self.counts = sliding_word_stream(records, topics, length, slide, delay=delay)
         self.checkpoint, self.out, self.preview_rows, self.echo = checkpoint, out, preview_rows, echo
 
     def sink(self, windows: DataFrame, batch_id: int) -> None:

@@ -226,6 +226,35 @@ def test_topic_sliding_stream_emits_final_windows(spark, scratch):
     assert (last_word_window, "b") in emitted
 
 
+def test_late_topic_records_count_in_their_own_windows(spark, scratch):
+    from rivulet.operators.words import sliding_word_counts
+    from rivulet.sources.feeds import broker_files
+    from rivulet.streaming.word_jobs import TopicWordCounts
+
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    hours = (0, 9, 0, 18)  # the third record comes nine hours late
+    recs = [(None, b"a b a", "words.web", 0, i, T0 + dt.timedelta(hours=h, seconds=i), 0) for i, h in enumerate(hours)]
+    folder, out, ckpt, printed = os.path.join(scratch, "records"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), []
+    for i, rec in enumerate(recs):
+        spark.createDataFrame([rec], schema).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+        time.sleep(0.05)
+    job = TopicWordCounts(broker_files(spark, os.path.join(folder, "*"), max_files=1), ckpt, out, echo=printed.append)
+
+    def fail_after_write(records, batch_id):
+        TopicWordCounts.sink(job, records, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("stopped before the commit")
+
+    job.sink = fail_after_write
+    with pytest.raises(Exception, match="stopped before the commit"):
+        job.start("available_now").awaitTermination()
+    del job.sink
+    job.start("available_now").awaitTermination()
+    expected = sliding_word_counts(spark.createDataFrame(recs, schema))
+    assert sorted(map(tuple, job.read(spark).collect())) == sorted(map(tuple, expected.select("window_end", "word", "n").collect()))
+    assert any(line.endswith("a\t4") for line in printed)
+
+
 def test_late_file_updates_its_own_batch(spark, landing):
     indir = os.path.join(landing, "incoming", "roster")
     job = TeamSummaryJob(spark, indir, os.path.join(landing, "out", "store"), root=landing, echo=None)
