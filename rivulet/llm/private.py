@@ -1,10 +1,12 @@
 """Detection and removal of personal data, with DataFrame functions only.
 
 Strict formats give spans that always count.  Looser generators propose further
-candidates, which may overlap.  Boosted trees learn from format and context which
-candidates look like the strict spans of their kind, and a calibrated threshold
-selects those that are added.  All features are yes-or-no, so the trees are
-evaluated once for every combination and a candidate only looks up its own.
+candidates, which may overlap.  Boosted trees learn from digits and context which
+candidates are personal data, and a calibrated threshold selects those that are
+added.  The strict spans cannot tell which of the other forms are personal data, so
+labelled examples of these forms join the training and set the threshold.  All
+features are yes-or-no, so the trees are evaluated once for every combination and a
+candidate only looks up its own.
 """
 
 from __future__ import annotations
@@ -25,15 +27,32 @@ STRICT = (
     r"\+[0-9][ ().0-9-]+[0-9]",
 )
 LOOSE = (
-    r"(?<![^\s@])[^\s@]++ ?+(?:@|\[at\]|\(at\)) ?+[^\s@]++",
+    r"(?<![^\s@])[^\s@]++ ?+(?:@|\[at\]|\(at\)) ?+[^\s@]++(?: ?+[\[(]dot[\])] ?+[^\s@]++)*+",
     r"(?<![0-9])[0-9]++[.,][0-9]++[.,][0-9]++[.,][0-9]++",
     r"(?<![0-9])[0-9](?:[ ./-]?[0-9]){11,}+",
     r"[+(]?[0-9](?:[ ()./-]{0,3}[0-9]){6,}+",
 )
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])){3}$"
 #: Words that announce personal data, in the languages of the corpus.
-CONTEXT = r"(?i)(mail|contact|kontakt|correo|phone|tel|fax|call|mobil|card|carte|karte|tarjeta|visa|account|konto|cuenta|addr|host|\bip\b)[^\n]*$"
-FEATURES = 11
+CONTEXT = (
+    r"(?i)(?<!\p{L})((?:e-?)?mail|contact|kontakt|correo|courriel|phone|tel|tél|fax|call|mobil|cell|card|carte|karte|kredit|tarjeta|visa|addr|host|ip(?!\p{L}))[^\n]*$"
+)
+#: Made-up texts with forms that the strict formats leave out, and the kind of personal data in each, if any.
+EXAMPLES = (
+    ("Phone: 030 1234567", "phone"), ("call 0171 555 77 13 today", "phone"), ("Tel. (017) 555-7713", "phone"), ("fax 555-7713", "phone"),
+    ("mobile 01715557713", "phone"), ("Tel.: 5557713", "phone"), ("my cell is 212.555.0147", "phone"), ("He wrote (212) 555-0147 on it", "phone"),
+    ("order 2024 1234567", None), ("built 2024-01-05 10 30", None), ("ISBN 978-3-16-148410-0", None), ("from 1914-1918 on", None),
+    ("number 8310798123", None), ("part 5949719", None), ("token 34cf1be9225426587", None), ("id a5949719", None),
+    ("code 21135a019930026318", None), ("serial 5731080387325255", None), ("(1914-1918)", None), ("key c0ffee5077083268371396", None),
+    ("Card 4111.1111.1111.1111", "card"), ("Visa: 4111/1111/1111/1111", "card"), ("paid by 4111.1111.1111.1111", "card"),
+    ("card 4111.1111.1111.1112", None), ("sum 4111.1111.1111.1112", None), ("card 5731080387325255", None), ("a4111111111111112", None),
+    ("IP 10,0,0,1", "ip"), ("host 192,168,0,17", "ip"), ("values 1,2,3,4", None), ("sizes 10,20,30,40", None), ("host 300,400,500,600", None),
+    ("sold 1,200,300,400", None), ("release 1.2.3.400", None),
+    ("write to jane [at] example.org", "email"), ("mail jane [at] example", "email"), ("E-mail: jane(at)example.org", "email"),
+    ("jane [at] example [dot] org", "email"), ("contact joe (at) example", "email"), ("ask joe(at)example(dot)org", "email"),
+    ("meet [at] noon", None), ("two @ five", None), ("see user@home", None), ("stay (at) home", None),
+)
+FEATURES = 10
 FOUND = "array<struct<kind:int,start:int,end:int,hit:string,before:string>>"
 
 
@@ -84,19 +103,29 @@ def candidate_spans(text: Column) -> Column:
     return F.concat(email, F.when(text.rlike("[0-9][^\\n]{4}"), numbers).otherwise(none))
 
 
+def plausible(span: Column) -> Column:
+    """Whether a candidate can be what its kind says, however it is written."""
+    hit, number = span["hit"], digits(span["hit"])
+    return (
+        F.when(span["kind"] == 0, hit.rlike(r"(?:@|[\[(]at[\])]).*(?:\.|[\[(]dot[\])]) ?[A-Za-z]{2,}"))
+        .when(span["kind"] == 1, F.translate(hit, ",", ".").rlike(IP_PARTS))
+        .when(span["kind"] == 2, F.length(number).between(13, 19) & F.call_function("luhn_check", number))
+        .otherwise(F.length(number).between(7, 15))
+    )
+
+
 def feature_code(span: Column) -> Column:
     """The yes-or-no features of a candidate, as bits of one number."""
     hit, count = span["hit"], F.length(digits(span["hit"]))
     bits = [
         span["kind"] % 2 == 1,
         span["kind"] >= 2,
-        hit.startswith("+"),
+        plausible(span),
         hit.contains("("),
+        hit.contains(","),
         count >= 9,
         count >= 13,
-        count >= 17,
         hit.rlike("[^0-9]"),
-        hit.rlike(r"@[^@]*\.[A-Za-z]{2,}"),
         span["before"].rlike(CONTEXT),
         span["before"].rlike(r"[\p{L}0-9]$"),
     ]
@@ -107,26 +136,36 @@ def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def code_counts(judged: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Positive and all candidates of each feature code, from rows of (code, sure)."""
+    sure, total = np.zeros(1 << FEATURES), np.zeros(1 << FEATURES)
+    for r in judged.groupBy("code").agg(F.sum(F.col("sure").cast("int")).alias("sure"), F.count("*").alias("total")).collect():
+        sure[r["code"]], total[r["code"]] = r["sure"], r["total"]
+    return sure, total
+
+
 def learn_candidates(docs: DataFrame, precision: float = 0.95) -> list[int]:
     """Feature codes of the candidates to add to the strict spans.
 
-    A candidate counts as positive if a strict span of its kind overlaps it.  All
-    documents are counted; the driver sees two numbers for each of the 2,048 codes.
+    The trees learn from the labelled examples and, with the same weight, from the
+    candidates in all documents that a strict span of their kind overlaps.  Other
+    candidates in the documents may or may not be personal data, so they teach
+    nothing.  The threshold is calibrated on the examples alone.  The driver sees two
+    numbers for each of the 1,024 codes.
     """
     spans = docs.select(strict_spans(F.col("text")).alias("strict"), candidate_spans(F.col("text")).alias("loose"))
 
-    def judged(x: Column) -> Column:
-        same = F.filter("strict", lambda s: s["kind"] == x["kind"])
-        return F.struct(feature_code(x).alias("code"), overlaps(x, same).cast("int").alias("sure"))
-
-    rows = spans.where(F.size("loose") > 0).select(F.explode(F.transform("loose", judged)).alias("c"))
-    counts = rows.groupBy("c.code").agg(F.sum("c.sure").alias("sure"), F.count("*").alias("total")).collect()
-    sure, total = np.zeros(1 << FEATURES), np.zeros(1 << FEATURES)
-    for r in counts:
-        sure[r["code"]], total[r["code"]] = r["sure"], r["total"]
+    certain = F.filter("loose", lambda x: overlaps(x, F.filter("strict", lambda s: s["kind"] == x["kind"])))
+    codes = spans.where(F.size("strict") > 0).select(F.explode(F.transform(certain, feature_code)).alias("code"))
+    sure, _ = code_counts(codes.withColumn("sure", F.lit(True)))
+    examples = [(text, KINDS.index(kind) if kind else -1) for text, kind in EXAMPLES]
+    examples = docs.sparkSession.createDataFrame(examples, "text string, kind int").coalesce(1)
+    examples = examples.select("kind", F.explode(candidate_spans(F.col("text"))).alias("c"))
+    right, known = code_counts(examples.select(feature_code(F.col("c")).alias("code"), (F.col("c.kind") == F.col("kind")).alias("sure")))
     bits = np.arange(1 << FEATURES)[:, None] >> np.arange(FEATURES) & 1
-    score = boosted_scores(bits, sure, total)
-    return [int(c) for c in np.flatnonzero(score >= calibrated_threshold(score, sure, total, precision))]
+    weight = known.sum() / max(sure.sum(), 1)
+    score = boosted_scores(bits, right + weight * sure, known + weight * sure)
+    return [int(c) for c in np.flatnonzero(score >= calibrated_threshold(score, right, known, precision))]
 
 
 def with_spans(docs: DataFrame, codes: list[int]) -> DataFrame:

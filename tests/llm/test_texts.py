@@ -111,6 +111,15 @@ def test_private_data_and_redaction(spark):
     assert rows[2][1] == "é[PHONE]. +12345" and rows[4][1] is None and rows[1][1].startswith("[CARD], 4111")
 
 
+def test_private_data_in_other_forms(spark):
+    # Made-up personal data; most of it is in forms that the strict patterns leave out.
+    texts = ["Call +1 (555) 010-7713 or mail a@b.org"] + ["Phone: 0171 2345 678, mail kim [at] example.net now"] * 20 + ["order 2024 7654321, meet [at] noon"] * 20
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    marked = private.with_spans(table, private.learn_candidates(table))
+    got = {r[0] for r in marked.select(private.redacted(F.col("text"), F.col("spans"))).collect()}
+    assert got == {"Call [PHONE] or mail [EMAIL]", "Phone: [PHONE], mail [EMAIL] now", "order 2024 7654321, meet [at] noon"}
+
+
 def test_page_text_without_surroundings(spark, sf001):
     model = pages.learn(spark.read.parquet(f"{sf001}/pages.parquet"))
     long = "This sentence of the made-up article goes on for a while, so that it looks like running text. " * 2
