@@ -55,3 +55,17 @@ def numbered(df: DataFrame, group: str, order: list[str]) -> DataFrame:
         .withColumn("position", F.col("offset") + F.col("place") - 1)
         .drop("place", "offset")
     )
+
+
+def ranked(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Add ``rank``, gapless from 1 over the whole table, without gathering it in one task.
+
+    Tasks sort ranges of rows, and the counts of the ranges before are added.
+    """
+    placed = stored(df.orderBy(*order).withColumn("place", F.monotonically_increasing_id()), "ranked")
+    placed = placed.withColumn("range", F.shiftright("place", 33))  # the id holds the task above the row's place in it
+    counts = placed.groupBy("range").agg(F.count("*").alias("rows"), F.lit(0).alias("all"))
+    before = Window.partitionBy("all").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("range", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    rank = F.col("offset") + F.col("place") - F.shiftleft("range", 33) + 1
+    return placed.join(F.broadcast(offsets), "range").withColumn("rank", rank).drop("range", "place", "offset")
