@@ -9,6 +9,9 @@ Indexing all phrases would cost one row a word.  Phrases are therefore first
 sifted by anchors: the least hash among a phrase's 8-word runs.  Equal phrases have
 equal anchors, so a phrase whose anchor occurs once is unique.  Only the others
 are counted.
+
+Of texts that occur several times, only the first is indexed.  All its phrases
+are repeated, and so are those of its copies.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from rivulet.llm.common import stored
 from rivulet.sources.tables import read_table
 
 ANCHOR = 8
-#: Phrases whose anchor occurs more often are counted before they are gathered.
+#: Phrases whose anchor occurs more often are counted in cells, so that no task holds all of one.
 FREQUENT = 500
 NO_ID = -(1 << 63)
 FACTOR = 0x9E3779B97F4A7C15
@@ -68,9 +71,11 @@ def phrase_anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np
     return words, least, runs[sliding(np.maximum, around, width) == runs]
 
 
-def kept_words(text: bytes, starts: np.ndarray, window: int) -> tuple[int, int, bytes]:
-    """Words of a text, words removed, and the words left, joined by one blank."""
+def kept_words(text: bytes, starts: np.ndarray, is_copy: bool, window: int) -> tuple[int, int, bytes]:
+    """Words of a text, words removed, and the words left, joined by one blank.  Of a copy, every phrase is repeated."""
     words = text.split()
+    if is_copy and len(words) >= window:
+        return len(words), len(words), b""
     if not len(starts):
         return len(words), 0, b" ".join(words)
     starts = np.sort(starts)
@@ -98,6 +103,27 @@ def repeated(table: DataFrame, what: str) -> DataFrame:
     return table.join(again, F.col(what) == F.col("again")).drop("again")
 
 
+def repeated_in_cells(phrases: DataFrame, cells: int) -> DataFrame:
+    """The rows whose phrase occurs more than once, when one phrase may hold a large share of them.
+
+    Each phrase is counted in ``cells`` cells.  A row that is alone in its cell then meets
+    one row of each other cell.
+    """
+    dealt = phrases.withColumn("cell", F.pmod(F.xxhash64("at", "start"), F.lit(cells)))
+    here = Window.partitionBy("phrase", "cell")
+    dealt = dealt.withColumns({"here": F.count("*").over(here), "nth": F.row_number().over(here.orderBy("at"))})
+    dealt = dealt.withColumn("cell", F.when(F.col("nth") > 1, F.col("cell")).otherwise(-1))
+    firsts = F.count("*").over(Window.partitionBy("phrase", "cell"))
+    return dealt.withColumn("firsts", firsts).where("here > 1 OR firsts > 1").drop("cell", "here", "nth", "firsts")
+
+
+def copied_texts(docs: DataFrame) -> DataFrame:
+    """(at, is_first) of the documents whose whole text occurs more than once."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b"))
+    groups = texts.groupBy("a", "b").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first")).where("copies > 1")
+    return texts.join(groups, ["a", "b"]).groupBy(F.col("doc_id").alias("at")).agg(F.max(F.expr("doc_id = first")).alias("is_first"))
+
+
 def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """Remove every word covered by a run of ``window`` words that also starts anywhere else.
 
@@ -130,8 +156,8 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                kept_words(t.as_py() or b"", s.values.to_numpy() if s.is_valid else np.zeros(0, np.int32), window)
-                for t, s in zip(batch.column(1), batch.column(2))
+                kept_words(t.as_py() or b"", s.values.to_numpy() if s.is_valid else np.zeros(0, np.int32), c.is_valid, window)
+                for t, s, c in zip(*batch.columns[1:])
             ]
             n_words, n_removed, kept = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -150,12 +176,14 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         F.collect_set(F.when(F.col("times") <= FREQUENT, F.col("anchor"))).alias("common"),
         F.collect_set(F.when(F.col("times") > FREQUENT, F.col("anchor"))).alias("frequent"),
     )
-    shared = stored(shared, "shared-anchors")
+    copied = stored(copied_texts(docs), "copied-texts")
+    shared = stored(shared.join(copied.where("NOT is_first"), "at", "left_anti"), "shared-anchors")
     times = F.count("*").over(Window.partitionBy("phrase"))
     common = phrases_of("common").withColumn("times", times).where("times > 1")
-    found = common.select("at", "start").union(repeated(phrases_of("frequent"), "phrase").select("at", "start"))
-    found = found.groupBy("at").agg(F.collect_set("start").alias("starts"))
-    parsed = docs.join(found, F.col("doc_id") == F.col("at"), "left").select("doc_id", "text", "starts")
+    cells = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = common.select("at", "start").union(repeated_in_cells(phrases_of("frequent"), cells).select("at", "start"))
+    found = found.groupBy("at").agg(F.collect_set("start").alias("starts")).join(copied, "at", "full")
+    parsed = docs.join(found, F.col("doc_id") == F.col("at"), "left").select("doc_id", "text", "starts", "is_first")
     parsed = parsed.mapInArrow(parse, "doc_id long, n_words long, n_removed long, kept binary")
     return parsed.withColumns({"doc_id": F.nullif("doc_id", F.lit(NO_ID)), "kept": F.col("kept").cast("string")})
 

@@ -26,16 +26,29 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, score string")
 
 
-def test_repeats_match_brute_force(docs, texts):
+def check_repeats(docs, texts):
     words = {i: (t or "").split() for i, t in enumerate(texts)}
     seen = Counter(tuple(w[i:i + 10]) for w in words.values() for i in range(len(w) - 9))
     got = {r["doc_id"]: r["kept"] for r in repeats.without_repeats(docs, window=10).collect()}
     for doc, w in words.items():
         gone = {j for i in range(len(w) - 9) if seen[tuple(w[i:i + 10])] > 1 for j in range(i, i + 10)}
         assert got[doc] == " ".join(x for j, x in enumerate(w) if j not in gone)
+
+
+def test_repeats_match_brute_force(docs, texts):
+    check_repeats(docs, texts)
     assert repeats.without_repeats(docs.where("false")).count() == 0
 
 
+def test_a_thousand_copies_and_frequent_passages(spark, texts, monkeypatch):
+    passage = " ".join(f"w{i}" for i in range(14))
+    many = [*texts, *[texts[0]] * 1000, *(f"x{i} {i} {passage} y{i} z{i}" for i in range(60)), passage + " " + texts[3], "b " * 400]
+    table = spark.createDataFrame(list(enumerate(many)), "doc_id long, text string")
+    for frequent in (500, 2):  # the second counts nearly all phrases in cells
+        monkeypatch.setattr(repeats, "FREQUENT", frequent)
+        check_repeats(table, many)
+
+
 def test_masks_cover_all_pairs_within_the_radius():
     masks, rng = fingerprints.covering_masks(list(range(64)), 4), np.random.default_rng(1)
     for _ in range(2000):
