@@ -46,3 +46,9 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
