@@ -12,6 +12,8 @@ from rivulet.llm.vectors import is_finite
 from rivulet.sources.tables import read_table
 
 FAN_IN = 64
+#: Queries whose scores are in memory together.
+AT_ONCE = 128
 PARTIAL = "query_id long, shard long, vec_id long, score long"
 
 
@@ -33,11 +35,9 @@ def tile_top(k: int):
         ids, x = ids[order], x[order]
         largest = float(np.abs(q).max(initial=0)) * float(np.abs(x).max(initial=0)) * max(q.shape[1], 1)
         if largest < 2**53:  # doubles hold every sum exactly, and their matrix product is the fast one
-            scores = (q.astype(np.float64) @ x.astype(np.float64).T).astype(np.int64)
-        else:
-            scores = q @ x.T
+            q, x = q.astype(np.float64), x.astype(np.float64)
         out = []
-        for i, row in enumerate(scores):
+        for i, row in ((i + j, row) for i in range(0, len(q), AT_ONCE) for j, row in enumerate(q[i : i + AT_ONCE] @ x.T)):
             other = np.flatnonzero(ids != query_ids[i])
             row = row[other]
             if len(row) > k:
@@ -45,7 +45,7 @@ def tile_top(k: int):
                 keep = np.flatnonzero(row >= least)
                 other, row = other[keep], row[keep]
             best = np.argsort(-row, kind="stable")[:k]  # candidates are in order of id, so ties go to the smaller
-            out.append((np.full(len(best), query_ids[i]), ids[other[best]], row[best]))
+            out.append((np.full(len(best), query_ids[i]), ids[other[best]], row[best].astype(np.int64)))
         query, vec, value = (np.concatenate(c) for c in zip(*out))
         return pa.table({"query_id": query, "shard": np.full(len(query), key[2].as_py()), "vec_id": vec, "score": value})
 
