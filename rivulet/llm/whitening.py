@@ -19,6 +19,8 @@ from rivulet.llm.eigen import leading_pairs
 from rivulet.llm.vectors import is_finite
 from rivulet.sources.tables import read_table
 
+#: Vectors in one packed matrix.
+PACKED = 4096
 RESULT = "component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
 
 
@@ -32,13 +34,26 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
+def _packed(vectors: DataFrame, width: int) -> DataFrame:
+    """Whole batches of vectors as the bytes of one matrix, so that each product reads them without taking lists apart."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, PACKED):
+                matrix = _matrix(batch.column(0).slice(start, PACKED), width)
+                yield pa.RecordBatch.from_arrays([pa.array([matrix.tobytes()], pa.binary())], ["rows"])
+
+    return vectors.mapInArrow(pack, "rows binary")
+
+
 def _summed(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], width: int, shape: tuple, kind: type) -> np.ndarray:
-    """Sum over all rows of an array that ``part`` makes from a matrix of them.  Each task sends its sum, cell by cell."""
+    """Sum over all packed rows of an array that ``part`` makes from a matrix of them.  Each task sends its sum, cell by cell."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype=kind)
         for batch in batches:
-            total += part(_matrix(batch.column(0), width))
+            for rows in batch.column(0):
+                total += part(np.frombuffer(rows.as_buffer(), np.int64).reshape(-1, width))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
 
     cells = rows.mapInArrow(add, f"cell long, value {'long' if kind is np.int64 else 'double'}")
@@ -76,6 +91,7 @@ def whiten(vectors: DataFrame, components: int) -> DataFrame:
     distinct = stored(rows.select("vector").distinct(), "distinct-vectors")
     n, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = width or 0
+    distinct = stored(_packed(distinct, width), "packed-vectors") if width else distinct
     sums = _summed(distinct, lambda x: x.sum(axis=0), width, (width,), np.int64) if width else np.zeros(0, np.int64)
     mean = sums / max(n, 1)
 
