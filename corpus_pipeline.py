@@ -6,11 +6,13 @@ to the shared checkpoint folder and read again as the next stage's documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm import fingerprints, languages, mixing, packing, private
-from rivulet.llm.common import stored
+from rivulet.llm.common import stored, stored_alone
 from rivulet.sources.tables import read_table
 
 #: Documents whose best language has a lower mean probability are in none of the known languages.
@@ -23,8 +25,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     Null texts, texts without a letter and texts that look like no known language go.
     """
     names, weights = languages.learn(docs, F.col("lang"))
-    found = languages.with_language(docs, names, weights)
-    return found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    found = languages.with_language(docs.select("text", F.struct("*").alias("row")), names, weights)
+    return found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +45,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace e-mail addresses, IP addresses, payment cards and phone numbers by their kind in brackets."""
-    codes = private.learn_candidates(docs.select("text"))
+    codes = private.learn_candidates(spark)
     marked = private.with_spans(docs.select("text", F.struct("*").alias("row")), codes)
     text = private.redacted(F.col("text"), F.col("spans"))
     row = F.col("row").withField("text", text)
@@ -61,8 +63,16 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in token-budget batches of similar lengths."""
-    return packing.pack_rows(docs)
+    """Place the documents in token-budget batches of similar lengths.
+
+    Returns all columns of the documents and, for each row, its length, bucket,
+    padded_length, batch and batch_row.  If the documents have a column of such a name,
+    the new one ends in an underscore.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("nth"), F.struct("*").alias("row")), "rows-to-pack")
+    places = packing.pack_rows(rows.select(F.col("nth").alias("doc_id"), "row.text"))
+    names = {c: c + "_" * (c in docs.columns) for c in places.columns[1:]}
+    return rows.join(places, F.col("nth") == F.col("doc_id")).select("row.*", *[F.col(c).alias(name) for c, name in names.items()])
 
 
 STAGES = [
@@ -78,5 +88,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a table folder."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = stored_alone(spark, partial(stage, spark, docs, folder), name.replace(" ", "-"))
     return docs

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.session import checkpoint_root
+from rivulet.sources.fs import remove_folder
 
 #: A word: a run of characters other than the ASCII blank, tab, LF, VT, FF and CR.
 WORD = r"[^\x20\x09-\x0D]++"
@@ -18,6 +20,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+#: Folders of the intermediate tables that this process wrote and still keeps.
+KEPT: list[str] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it back.
 
@@ -27,9 +33,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    KEPT.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``build`` returns, then delete the intermediate tables that were written for it."""
+    before = set(KEPT)
+    result = stored(build(), name)
+    for path in [p for p in KEPT[:-1] if p not in before]:
+        remove_folder(spark, path)
+        KEPT.remove(path)
+    return result
+
+
 def with_cell(df: DataFrame, cells: int) -> DataFrame:
     """Deal rows evenly into ``cells`` numbered cells, whatever they hold.
 

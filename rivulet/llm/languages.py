@@ -53,9 +53,11 @@ def word_votes(weights: bytegru.Weights, words: pa.Array) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, label: Column, per_label: int, longest: int) -> list:
-    """About ``per_label`` texts of each label, of at most ``longest`` characters, evenly drawn by a hash of the row."""
+    """About ``per_label`` texts of each label, evenly drawn by a hash of the row; longer ones give a piece of ``longest`` characters."""
     rows = docs.select("doc_id", "text", label.alias("label")).where("label is not null and text is not null")
-    rows = rows.where(F.length("text") <= longest)
+    spare = F.greatest(F.length("text") - longest, F.lit(0))
+    start = F.pmod(F.xxhash64(F.lit("piece"), F.col("doc_id")), (spare + 1).cast("long")).cast("int") + 1
+    rows = rows.withColumn("text", F.substring("text", start, F.lit(longest)))
     counts = rows.groupBy("label").count().withColumnRenamed("label", "of")
     drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(1 << 20)) * F.col("count") < F.lit(per_label << 20)
     return rows.join(F.broadcast(counts), F.col("label") == F.col("of")).where(drawn).select("text", "label").collect()
@@ -64,8 +66,8 @@ def labelled_sample(docs: DataFrame, label: Column, per_label: int, longest: int
 def learn(docs: DataFrame, label: Column, per_label: int = 300, longest: int = 4000, words: int = 60_000) -> tuple[list[str], bytegru.Weights | None]:
     """Languages and network weights, learnt from a bounded sample of labelled documents.
 
-    The sample has about ``per_label`` texts of at most ``longest`` characters for each
-    language, and at most ``words`` of their words.  Without labelled words there
+    The sample has about ``per_label`` texts for each language, or a piece of ``longest``
+    characters from a place drawn in longer ones, and at most ``words`` of their words.  Without labelled words there
     is no network.
     """
     pairs = [(w, r["label"]) for r in labelled_sample(docs, label, per_label, longest) for w in r["text"].encode().split()]

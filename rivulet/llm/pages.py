@@ -16,8 +16,11 @@ from rivulet.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold no text for readers.
-SILENT = set("head script style noscript template svg math object iframe canvas audio video select textarea title".split())
+SILENT = set("head script style noscript template svg annotation object iframe canvas audio video select textarea title".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: The parts of a formula, which stands within its sentence.
+INLINE |= set("math menclose merror mfrac mfenced mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle".split())
+INLINE |= set("msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 #: Elements and names that mark what surrounds an article, and those that mark the article.
 AROUND = set("nav footer header aside form menu dialog button fieldset".split())
 CORE = {"article", "main"}
@@ -42,12 +45,12 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.depth, self.tags, self.names = [-1], [0], [""], [""]
         self.pieces: list[tuple[int, str]] = []
-        self.open = [0]
+        self.open, self.open_paragraphs = [0], 0
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE and "p" in (self.tags[i] for i in self.open[-8:]):
+        if tag not in INLINE and self.open_paragraphs:
             self._end({"p"}, set())
         if tag in SIBLINGS:
             self._end(SIBLINGS[tag], HOLDERS)
@@ -60,6 +63,7 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.names.append(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
         self.open.append(len(self.tags) - 1)
+        self.open_paragraphs += tag == "p"
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, set())
@@ -70,6 +74,7 @@ class Page(HTMLParser):
             if name in tags:
                 if name not in INLINE:
                     self.pieces.append((self.open[at], "\n"))
+                self.open_paragraphs -= sum(self.tags[i] == "p" for i in self.open[at:])
                 del self.open[at:]
                 return
             if name in within:

@@ -1,21 +1,22 @@
 """Detection and removal of personal data, with DataFrame functions only.
 
 Strict formats give spans that always count.  Looser generators propose further
-candidates, which may overlap.  Boosted trees learn from digits and context which
-candidates are personal data, and a calibrated threshold selects those that are
-added.  The strict spans cannot tell which of the other forms are personal data, so
-labelled examples of these forms join the training and set the threshold.  All
-features are yes-or-no, so the trees are evaluated once for every combination and a
-candidate only looks up its own.
+candidates, which may overlap.  Boosted trees learn from labelled sentences which
+formats and contexts mean personal data, and a threshold set on other labelled
+sentences selects the candidates that are added.  All features are yes-or-no, so the
+trees are evaluated once for every combination and a candidate only looks up its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.boosting import boosted_scores, calibrated_threshold
+from rivulet.llm.private_examples import examples
 from rivulet.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -23,56 +24,70 @@ KINDS = ("email", "ip", "card", "phone")
 STRICT = (
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    r"[0-9](?:[ -]?[0-9])++",
+    r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+",
     r"\+[0-9][ ().0-9-]+[0-9]",
 )
 LOOSE = (
-    r"(?<![^\s@])[^\s@]++ ?+(?:@|\[at\]|\(at\)) ?+[^\s@]++(?: ?+[\[(]dot[\])] ?+[^\s@]++)*+",
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?: ?+(?:@|[\[(]at[\])]) ?+| at )[A-Za-z0-9-]++(?:(?:\.| ?+[\[(]dot[\])] ?+| dot )[A-Za-z0-9-]++)*+",
     r"(?<![0-9])[0-9]++[.,][0-9]++[.,][0-9]++[.,][0-9]++",
-    r"(?<![0-9])[0-9](?:[ ./-]?[0-9]){11,}+",
-    r"[+(]?[0-9](?:[ ()./-]{0,3}[0-9]){6,}+",
+    r"(?<![0-9])[0-9](?:[ ./-]{0,2}[0-9]){11,}+",
+    r"[+(]?[0-9](?:[ ()./-]{0,3}[0-9]){6,}+\)?",
 )
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])){3}$"
-#: Words that announce personal data, in the languages of the corpus.
-CONTEXT = (
-    r"(?i)(?<!\p{L})((?:e-?)?mail|contact|kontakt|correo|courriel|phone|tel|tél|fax|call|mobil|cell|card|carte|karte|kredit|tarjeta|visa|addr|host|ip(?!\p{L}))[^\n]*$"
-)
-#: Made-up texts with forms that the strict formats leave out, and the kind of personal data in each, if any.
-EXAMPLES = (
-    ("Phone: 030 1234567", "phone"), ("call 0171 555 77 13 today", "phone"), ("Tel. (017) 555-7713", "phone"), ("fax 555-7713", "phone"),
-    ("mobile 01715557713", "phone"), ("Tel.: 5557713", "phone"), ("my cell is 212.555.0147", "phone"), ("He wrote (212) 555-0147 on it", "phone"),
-    ("order 2024 1234567", None), ("built 2024-01-05 10 30", None), ("ISBN 978-3-16-148410-0", None), ("from 1914-1918 on", None),
-    ("number 8310798123", None), ("part 5949719", None), ("token 34cf1be9225426587", None), ("id a5949719", None),
-    ("code 21135a019930026318", None), ("serial 5731080387325255", None), ("(1914-1918)", None), ("key c0ffee5077083268371396", None),
-    ("Card 4111.1111.1111.1111", "card"), ("Visa: 4111/1111/1111/1111", "card"), ("paid by 4111.1111.1111.1111", "card"),
-    ("card 4111.1111.1111.1112", None), ("sum 4111.1111.1111.1112", None), ("card 5731080387325255", None), ("a4111111111111112", None),
-    ("IP 10,0,0,1", "ip"), ("host 192,168,0,17", "ip"), ("values 1,2,3,4", None), ("sizes 10,20,30,40", None), ("host 300,400,500,600", None),
-    ("sold 1,200,300,400", None), ("release 1.2.3.400", None),
-    ("write to jane [at] example.org", "email"), ("mail jane [at] example", "email"), ("E-mail: jane(at)example.org", "email"),
-    ("jane [at] example [dot] org", "email"), ("contact joe (at) example", "email"), ("ask joe(at)example(dot)org", "email"),
-    ("meet [at] noon", None), ("two @ five", None), ("see user@home", None), ("stay (at) home", None),
+#: Whole words that announce personal data, by kind, in the languages of the corpus.
+CONTEXT = tuple(
+    rf"(?i)(?<![\p{{L}}0-9])(?:{words})(?![\p{{L}}0-9])[^\n]*$"
+    for words in (
+        "e-?mail|mail|contact|kontakt|correo|courriel|write to|ask",
+        "ip|host|server|address|addr|gateway|ping",
+        "card|visa|mastercard|karte|kreditkarte|carte|tarjeta|paid by|charge",
+        "phone|telephone|telefon|tel[eé]fono|t[eé]l[eé]phone|t[eé]l|fax|call|ring|dial|text me|mobile?|m[oó]vil|cell|handy",
+    )
 )
+#: How telephone and card numbers are grouped.
+GROUPED = r"^(?:[+]?[0-9]{1,4}[ ./-])?(?:\(0?[0-9]{2,4}\)|[0-9]{2,4})[ ./-]{1,2}[0-9]{3,4}[ ./-]{1,2}(?:[0-9]{4}|[0-9]{2} [0-9]{2})$|^\(0[0-9]{2,4}\) ?[0-9]{5,8}$|^0[0-9]{1,4}[/ -][0-9]{6,8}$|^[0-9]{4}(?:[ ./-]{1,2}[0-9]{4}){3}$"
+#: Amounts, ranges of years, dates and book numbers.
+OTHERWISE = r"^[0-9]{1,3}(?:[ .,][0-9]{3})+$|^[0-9]*000$|^\(?(?:1[0-9]|20)[0-9]{2}[ ./-]+[0-9]{2,4}(?![0-9])|^[0-9]{1,2}[./-][0-9]{1,2}[./-](?:1[0-9]|20)[0-9]{2}|^97[89]"
 FEATURES = 10
 FOUND = "array<struct<kind:int,start:int,end:int,hit:string,before:string>>"
+PLACED = "array<struct<pairs:array<struct<gap:string,hit:string>>,at:int>>"
+BLOCK = 128
 
 
 def found(text: Column, pattern: str, kind: int) -> Column:
-    """All matches of a pattern, with their places in characters and up to 24 characters before them."""
+    """All matches of a pattern, with their places in characters and up to 24 characters before them.
+
+    Places are running sums.  These are taken within blocks of matches and then over
+    the blocks, because adding to an array copies it.
+    """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
 
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        one = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
+    def running(items: Column, start: Column, length: Callable, made: Callable, kind: str) -> Column:
+        """What ``made`` gives for each item and the sum of the lengths before it."""
+        def add(so_far: Column, item: Column) -> Column:
+            out = F.concat(so_far["out"], F.array(made(item, so_far["at"])))
+            return F.struct((so_far["at"] + length(item)).alias("at"), out.alias("out"))
+
+        return F.aggregate(items, F.struct(start.alias("at"), F.array().cast(kind).alias("out")), add, lambda x: x["out"])
+
+    def span(pair: Column, at: Column) -> Column:
+        start = at + F.length(pair["gap"])
+        return F.struct(
+            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(pair["hit"])).alias("end"),
             pair["hit"].alias("hit"), F.right(pair["gap"], F.lit(24)).alias("before"),
         )
-        return F.struct(end.alias("at"), F.concat(so_far["out"], F.array(one)).alias("out"))
+
+    def size(pair: Column) -> Column:
+        return F.length(pair["gap"]) + F.length(pair["hit"])
 
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(hits)), hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
-    none = F.array().cast(FOUND)
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda x: x["out"])
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hits), F.lit(1)), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda i: F.slice(pairs, i, F.lit(BLOCK)))
+    sized = F.transform(blocks, lambda b: F.struct(b.alias("pairs"), F.aggregate(b, F.lit(0), lambda n, p: n + size(p)).alias("size")))
+    placed = running(sized, F.lit(0), lambda b: b["size"], lambda b, at: F.struct(b["pairs"].alias("pairs"), at.alias("at")), PLACED)
+    spans = F.flatten(F.transform(placed, lambda b: running(b["pairs"], b["at"], size, span, FOUND)))
+    return F.when(F.size(hits) > 0, spans).otherwise(F.array().cast(FOUND))
 
 
 def digits(text: Column) -> Column:
@@ -98,7 +113,7 @@ def strict_spans(text: Column) -> Column:
 def candidate_spans(text: Column) -> Column:
     """What the looser formats propose."""
     none = F.array().cast(FOUND)
-    email = F.when(text.rlike(r"@|[\[(]at[\])]"), found(text, LOOSE[0], 0)).otherwise(none)
+    email = F.when(text.rlike(r"@|[\[(]at[\])]| at [A-Za-z0-9-]+ dot "), found(text, LOOSE[0], 0)).otherwise(none)
     numbers = F.concat(*[found(text, LOOSE[k], k) for k in (1, 2, 3)])
     return F.concat(email, F.when(text.rlike("[0-9][^\\n]{4}"), numbers).otherwise(none))
 
@@ -107,7 +122,7 @@ def plausible(span: Column) -> Column:
     """Whether a candidate can be what its kind says, however it is written."""
     hit, number = span["hit"], digits(span["hit"])
     return (
-        F.when(span["kind"] == 0, hit.rlike(r"(?:@|[\[(]at[\])]).*(?:\.|[\[(]dot[\])]) ?[A-Za-z]{2,}"))
+        F.when(span["kind"] == 0, hit.rlike(r"(?:@|[\[(]at[\])]).*(?:\.|dot[\])]? ?)[A-Za-z]{2,}$| at .* dot (?:com|org|net|edu|gov|info|io|co|uk|eu|de|fr|es|pt)$"))
         .when(span["kind"] == 1, F.translate(hit, ",", ".").rlike(IP_PARTS))
         .when(span["kind"] == 2, F.length(number).between(13, 19) & F.call_function("luhn_check", number))
         .otherwise(F.length(number).between(7, 15))
@@ -117,17 +132,20 @@ def plausible(span: Column) -> Column:
 def feature_code(span: Column) -> Column:
     """The yes-or-no features of a candidate, as bits of one number."""
     hit, count = span["hit"], F.length(digits(span["hit"]))
+    announced = F.lit(False)
+    for kind, words in enumerate(CONTEXT):
+        announced = F.when(span["kind"] == kind, span["before"].rlike(words)).otherwise(announced)
     bits = [
         span["kind"] % 2 == 1,
         span["kind"] >= 2,
         plausible(span),
-        hit.contains("("),
-        hit.contains(","),
+        announced,
+        hit.rlike(GROUPED),
+        hit.rlike(OTHERWISE),
+        hit.rlike(r"^[+(]?0"),
         count >= 9,
-        count >= 13,
         hit.rlike("[^0-9]"),
-        span["before"].rlike(CONTEXT),
-        span["before"].rlike(r"[\p{L}0-9]$"),
+        span["before"].rlike(r"[\p{L}0-9]$|[0-9][.,/-]$"),
     ]
     return sum((F.when(b, F.lit(1 << i)).otherwise(F.lit(0)) for i, b in enumerate(bits)), F.lit(0))
 
@@ -136,36 +154,27 @@ def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
-def code_counts(judged: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Positive and all candidates of each feature code, from rows of (code, sure)."""
-    sure, total = np.zeros(1 << FEATURES), np.zeros(1 << FEATURES)
-    for r in judged.groupBy("code").agg(F.sum(F.col("sure").cast("int")).alias("sure"), F.count("*").alias("total")).collect():
-        sure[r["code"]], total[r["code"]] = r["sure"], r["total"]
-    return sure, total
+def example_counts(spark: SparkSession, part: str) -> tuple[np.ndarray, np.ndarray]:
+    """Right and all candidates of each feature code in one part of the labelled sentences."""
+    rows = [(text, KINDS.index(kind) if kind else -1) for text, kind in examples(part)]
+    table = spark.createDataFrame(rows, "text string, kind int").coalesce(1)
+    found = table.select("kind", F.explode(candidate_spans(F.col("text"))).alias("c"))
+    right, known = np.zeros(1 << FEATURES), np.zeros(1 << FEATURES)
+    for r in found.select(feature_code(F.col("c")).alias("code"), (F.col("c.kind") == F.col("kind")).alias("right")).collect():
+        known[r["code"]] += 1
+        right[r["code"]] += r["right"]
+    return right, known
 
 
-def learn_candidates(docs: DataFrame, precision: float = 0.95) -> list[int]:
+def learn_candidates(spark: SparkSession, precision: float = 0.95) -> list[int]:
     """Feature codes of the candidates to add to the strict spans.
 
-    The trees learn from the labelled examples and, with the same weight, from the
-    candidates in all documents that a strict span of their kind overlaps.  Other
-    candidates in the documents may or may not be personal data, so they teach
-    nothing.  The threshold is calibrated on the examples alone.  The driver sees two
-    numbers for each of the 1,024 codes.
+    Trees are trained on one part of the labelled sentences.  The threshold is the
+    lowest at which the wanted share of another part's accepted candidates is right.
     """
-    spans = docs.select(strict_spans(F.col("text")).alias("strict"), candidate_spans(F.col("text")).alias("loose"))
-
-    certain = F.filter("loose", lambda x: overlaps(x, F.filter("strict", lambda s: s["kind"] == x["kind"])))
-    codes = spans.where(F.size("strict") > 0).select(F.explode(F.transform(certain, feature_code)).alias("code"))
-    sure, _ = code_counts(codes.withColumn("sure", F.lit(True)))
-    examples = [(text, KINDS.index(kind) if kind else -1) for text, kind in EXAMPLES]
-    examples = docs.sparkSession.createDataFrame(examples, "text string, kind int").coalesce(1)
-    examples = examples.select("kind", F.explode(candidate_spans(F.col("text"))).alias("c"))
-    right, known = code_counts(examples.select(feature_code(F.col("c")).alias("code"), (F.col("c.kind") == F.col("kind")).alias("sure")))
     bits = np.arange(1 << FEATURES)[:, None] >> np.arange(FEATURES) & 1
-    weight = known.sum() / max(sure.sum(), 1)
-    score = boosted_scores(bits, right + weight * sure, known + weight * sure)
-    return [int(c) for c in np.flatnonzero(score >= calibrated_threshold(score, right, known, precision))]
+    score = boosted_scores(bits, *example_counts(spark, "training"))
+    return [int(c) for c in np.flatnonzero(score >= calibrated_threshold(score, *example_counts(spark, "calibration"), precision))]
 
 
 def with_spans(docs: DataFrame, codes: list[int]) -> DataFrame:
@@ -214,6 +223,6 @@ def listed(spans: Column) -> Column:
 def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Find e-mail addresses, IP addresses, payment cards and phone numbers in all documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    marked = with_spans(docs, learn_candidates(docs))
+    marked = with_spans(docs, learn_candidates(spark))
     counts = [F.size(F.filter("strict_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return marked.select("doc_id", *counts, F.sha2(listed(F.col("strict_spans")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

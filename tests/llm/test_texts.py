@@ -125,12 +125,53 @@ def test_private_data_and_redaction(spark):
 
 
 def test_private_data_in_other_forms(spark):
-    # Made-up personal data; most of it is in forms that the strict patterns leave out.
-    texts = ["Call +1 (555) 010-7713 or mail a@b.org"] + ["Phone: 0171 2345 678, mail kim [at] example.net now"] * 20 + ["order 2024 7654321, meet [at] noon"] * 20
-    table = spark.createDataFrame([(t,) for t in texts], "text string")
-    marked = private.with_spans(table, private.learn_candidates(table))
-    got = {r[0] for r in marked.select(private.redacted(F.col("text"), F.col("spans"))).collect()}
-    assert got == {"Call [PHONE] or mail [EMAIL]", "Phone: [PHONE], mail [EMAIL] now", "order 2024 7654321, meet [at] noon"}
+    # Made-up personal data in forms that the strict patterns leave out, and harmless sentences.
+    pairs = [
+        ("Call +1 (555) 010-7713 or mail a@b.org", "Call [PHONE] or mail [EMAIL]"),
+        ("ring me: 212-555-0147", "ring me: [PHONE]"),
+        ("tim[at]example[dot]co", "[EMAIL]"),
+        ("Phone: 0171 2345 678, mail kim [at] example.net now", "Phone: [PHONE], mail [EMAIL] now"),
+        *((t, t) for t in (
+            "hostile takeover worth 4500000000 dollars", "card catalogue entry 5551234", "made from 1995-2003 in two towns", "He called for 1200000 more votes",
+            "a Telescope of 5551234567 parts", "order 2024 7654321, meet [at] noon",
+        )),
+    ]
+    codes = private.learn_candidates(spark)
+    marked = private.with_spans(spark.createDataFrame(pairs, "text string, wanted string"), codes)
+    for row in marked.select("wanted", private.redacted(F.col("text"), F.col("spans")).alias("got")).collect():
+        assert row["got"] == row["wanted"]
+    right, known = private.example_counts(spark, "test")
+    assert right[codes].sum() >= 0.95 * known[codes].sum() and right[codes].sum() > 0.9 * right.sum()
+
+
+#: The strict formats as plain patterns, with the digits that a match may have.
+PLAIN = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", None),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", None),
+    "card": (r"[0-9]([\x20-]?[0-9])+", (13, 19)),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", (9, 15)),
+}
+
+
+def plain_spans(text):
+    for kind, (pattern, digits) in PLAIN.items():
+        for m in re.finditer(pattern, text):
+            number = [int(c) for c in m[0] if c in "0123456789"]
+            doubled = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(number)))
+            if digits and not digits[0] <= len(number) <= digits[1] or kind == "card" and doubled % 10:
+                continue
+            if kind != "ip" or all(int(part) <= 255 for part in m[0].split(".")):
+                yield f"{kind}:{m.start()}:{m.end()}"
+
+
+def test_strict_spans_match_plain_patterns(spark):
+    rng = np.random.default_rng(7)
+    parts = ["4111 1111 1111 1111", "1", "23", "0", "+1", " ", "-", ".", "(", ")", "a", "@b.c", "é", "10.0.0.1", "255", "+49 30 1234567", "4111111111111111"]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 25))) for _ in range(3000)]
+    texts.append(" ".join(str(10 ** (7 + i % 8) + i) for i in range(100_000)))  # takes seconds, because places are running sums
+    rows = private.with_spans(spark.createDataFrame([(t,) for t in texts], "text string").repartition(8), [])
+    for text, spans in rows.select("text", private.listed(F.col("strict_spans"))).collect():
+        assert spans == ",".join(plain_spans(text))
 
 
 def test_page_text_without_surroundings(spark, sf001):
@@ -145,6 +186,15 @@ def test_page_text_without_surroundings(spark, sf001):
     assert got[:3] == [f"Head & line\n\n{long.strip()}\n\nsecond part goes on", "", ""]
 
 
+def test_formulas_and_deep_paragraphs_keep_their_text(spark, sf001):
+    model = pages.learn(spark.read.parquet(f"{sf001}/pages.parquet"))
+    long = "This sentence of the made-up article goes on for a while, so that it looks like running text. " * 2
+    deep = "<b>" * 12 + "bold" + "</b>" * 12
+    html = f"<body><article><p>{long} Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be a number.<p>{'<i>' * 12}{long}<p>{deep} end {long}</article></body>"
+    got = pages.extracted(spark.createDataFrame([(1, html)], "page_id long, html string"), model).first()["text"]
+    assert got == f"{long} Let x=2 be a number.\n\n{long.strip()}\n\nbold end {long.strip()}".replace("  ", " ")
+
+
 def test_pages_match_their_articles(spark, sf001):
     rows = pages.page_texts(spark, sf001).join(spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "html"), "page_id").collect()
     for r in rows:
@@ -160,3 +210,25 @@ def test_pipeline_on_odd_rows(spark, odd):
         docs = corpus_pipeline.stored(stage(spark, docs, odd), "stage")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"] and docs.count() > 0
     assert corpus_pipeline.packed_batches(spark, docs, odd).count() == docs.count()
+
+
+def test_pipeline_returns_the_documents_with_their_batches(spark, scratch):
+    # Made-up documents; columns of the table keep their names and values.
+    text = "the harbour was quiet and the boats came home before the storm had reached the coast "
+    words = "the old miller walked down to town and sold his flour for silver coins while rain fell on every roof".split()
+    rows = [(i, text * 3 + " ".join(words[i:] + words[:i]) * 3 + " mail me at jo@example.org", "en", "web", 0.5 * i, "own", i) for i in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score double, lang_pred string, batch int")
+    table.write.parquet(f"{scratch}/documents.parquet")
+    got = corpus_pipeline.run(spark, scratch)
+    assert got.columns == [*table.columns, "length", "bucket", "padded_length", "batch_", "batch_row"]
+    for r in got.collect():
+        assert (r["score"], r["lang_pred"], r["batch"]) == (0.5 * r["doc_id"], "own", r["doc_id"])
+        assert r["text"].endswith("mail me at [EMAIL]") and r["length"] == len(r["text"].split()) + 1
+
+
+def test_empty_tables_stay_empty(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string"
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    for empty in (corpus_pipeline.run, pages.page_texts, private.document_private_data, languages.document_languages):
+        assert empty(spark, scratch).count() == 0
