@@ -2,7 +2,7 @@
 
 import pytest
 
-from rivulet.plans import logs, roster, summaries, words
+from rivulet.plans import logs, roster, summaries, traffic, words
 from rivulet.plans import baskets
 from tests.compare import assert_same, duck
 
@@ -33,6 +33,8 @@ CASES = [
     (logs.referer_sessions, logs.REFERER_SESSIONS_SQL),
     (logs.referer_heavy_hitters, logs.REFERER_HEAVY_HITTERS_SQL),
     (logs.referer_error_share, logs.REFERER_ERROR_SHARE_SQL),
+    (traffic.access_log_fields, traffic.ACCESS_LOG_FIELDS_SQL),
+    (traffic.page_traffic_daily, traffic.PAGE_TRAFFIC_DAILY_SQL),
     (words.word_counts, words.WORD_COUNTS_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.socket_batch_word_counts, words.SOCKET_BATCH_WORD_COUNTS_SQL),
