@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators import roster as ops
 from rivulet.sources.tables import read_table
+from rivulet.streaming.keyed import newest
 
 # The roster split as SQL: every comma, trailing empty fields dropped, '' giving one empty field.
 _FIELDS_CTE = """
@@ -133,3 +134,17 @@ both_sides AS (
 SELECT teamId, CAST(sum(numRows) AS BIGINT) AS totalRows, CAST(max(ms) AS VARCHAR) || ' ms' AS last_key
 FROM both_sides GROUP BY teamId
 """
+
+
+def roster_current_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest record per player and season: the table that the current-roster stream keeps."""
+    records = newest(ops.numbered_records(roster_lines(spark, folder)), ["id", "yearId"], ops.NEWEST_LAST)
+    return records.drop("source_file")
+
+
+ROSTER_CURRENT_RECORDS_SQL = f"""
+WITH {_FIELDS_CTE},
+n AS (SELECT *, CAST(regexp_extract(source_file, 'roster-([0-9]+)[^/]*$', 1) AS BIGINT) AS file_number FROM f WHERE len(fields) >= 4)
+SELECT DISTINCT ON (fields[1], fields[2]) fields[1] AS id, fields[2] AS yearId, fields[3] AS teamId, fields[4] AS rank, file_number, line_no
+FROM n ORDER BY fields[1], fields[2], file_number DESC, line_no DESC, source_file DESC
+"""

@@ -22,6 +22,7 @@ from rivulet.sources import fs
 from rivulet.sources.feeds import collector_streams
 from rivulet.sources.store import read_request_store, write_store
 from rivulet.streaming import recount
+from rivulet.streaming.keyed import KeyedTable
 from rivulet.streaming.progress import refuse_fresh_checkpoint
 from rivulet.streaming.team_job import start_query
 
@@ -162,24 +163,17 @@ class RunningRequests:
     """All-time well-formed requests per referer over the collector feeds, updated after each micro-batch.
 
     Spark's stateful streaming aggregation in update mode keeps the per-referer
-    counts in the checkpoint and emits only the referers whose counts changed;
-    the sink folds them into a versioned table (see
-    :class:`rivulet.streaming.snapshots.SnapshotTable`), so a replayed batch
-    rewrites the same version.
+    counts in the checkpoint and emits only the referers whose counts changed.  The
+    sink adds these to a keyed table, where a referer's last count wins, so a
+    micro-batch costs what it changes.
     """
 
     def __init__(self, spark: SparkSession, feeds: dict[str, str], table: str, checkpoint: str, *, max_files: int | None = None):
-        from rivulet.streaming.snapshots import SnapshotTable
-
         self.spark, self.feeds, self.checkpoint, self.max_files = spark, feeds, checkpoint, max_files
-        schema = T.StructType([T.StructField("referer", T.StringType(), True), T.StructField("numRequests", T.LongType(), True)])
-        self.table = SnapshotTable(spark, table, schema)
+        self.table = KeyedTable(spark, table, "referer string, numRequests bigint, batch bigint", ["referer"], ["batch"])
 
     def sink(self, changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        previous = self.table.read(before=batch_id)
-        self.table.write(previous.join(changed.select("referer"), "referer", "left_anti").unionByName(changed), batch_id)
-        changed.unpersist()
+        self.table.write(changed.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     def start(self, trigger: str | None = "available_now") -> StreamingQuery:
         refuse_fresh_checkpoint(self.spark, self.checkpoint, self.table.path)
@@ -190,4 +184,4 @@ class RunningRequests:
         return writer.start()
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("batch")

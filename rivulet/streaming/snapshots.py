@@ -3,7 +3,7 @@
 Version ``v`` is written only from the newest version below ``v``, so
 rewriting a version after a replay gives the same content, and a reader that
 picks the newest complete version (``_SUCCESS`` present) never sees a half
-write.  Old versions are kept; readers ignore them.
+write.  Versions that this job wrote go two writes later, when readers are done with them.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._made: list[int] = []
 
     def versions(self) -> list[int]:
         out = []
@@ -42,3 +43,6 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self._made = [v for v in self._made if v != version] + [version]
+        while len(self._made) > 3:
+            fs.remove_folder(self.spark, f"{self.path}/v={self._made.pop(0)}")

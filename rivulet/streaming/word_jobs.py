@@ -112,7 +112,8 @@ class TopicWordCounts:
         folders = [f for f in (f"{self.out}/day={day}" for day in sorted(days)) if fs.has_files(spark, f)]
         if not folders:
             return self.windows(panes)
-        stored = spark.read.schema(self.SCHEMA).option("basePath", self.out).parquet(*folders)
+        near = panes.agg(F.min("key_ms") - self.reach_ms, F.max("key_ms") + self.reach_ms).first()
+        stored = spark.read.schema(self.SCHEMA).option("basePath", self.out).parquet(*folders).where(F.col("key_ms").between(*near))
         return self.windows(stored).join(self.windows(panes).select("window_end").distinct(), "window_end", "left_semi")
 
     def sink(self, records: DataFrame, batch_id: int) -> None:

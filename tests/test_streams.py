@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rivulet.sources.feeds import collector_streams
 from rivulet.streaming import collector_job as C
 from rivulet.streaming.progress import CheckpointMismatch
-from rivulet.streaming.roster_streams import BacklogBatches, RunningTotals, TotalsUpsert, ingest_lines, read_lines_table
+from rivulet.streaming.keyed import KeyedTable
+from rivulet.streaming.roster_streams import BacklogBatches, CurrentRoster, RunningTotals, TotalsUpsert, ingest_lines, read_lines_table
 from rivulet.streaming.team_job import TeamSummaryJob
 from rivulet.streaming.word_jobs import TopicRecordIngest
 
@@ -351,3 +352,43 @@ def test_old_files_and_empty_feeds_are_read(spark, scratch):
 
     assert drained(landing.landed_lines(spark, folder), "aged_lines") == 2
     assert drained(feeds.collector_stream(spark, "made-up:1", os.path.join(scratch, "none")), "empty_feed") == 0
+
+
+def test_keyed_table_keeps_the_newest_and_few_runs(spark, scratch):
+    def batch(i):
+        return spark.createDataFrame([(k, i * 10 + k, (i * 37) % 101) for k in range(i % 5, 6)], "k int, v int, at int")
+
+    def table():
+        return KeyedTable(spark, f"{scratch}/keyed", "k int, v int, at int", ["k"], ["at"])
+
+    assert table().read().count() == 0
+    keyed, expected = table(), {}
+    for i in range(70):
+        if i in (9, 65):
+            keyed = table()  # a restart, which writes its last micro-batch again
+            keyed.write(batch(i - 1), i - 1)
+        keyed.write(batch(i), i)
+        for k, v, at in batch(i).collect():
+            expected[k] = max(expected.get(k, (-1, 0)), (at, v))
+    assert {r["k"]: (r["at"], r["v"]) for r in keyed.read().collect()} == expected
+    assert keyed.runs() == [(0, 63), *((i, i) for i in range(64, 70))]
+    assert len(os.listdir(f"{scratch}/keyed")) < 40  # merged runs are gone, but for those from before a restart
+
+
+def test_current_roster_does_not_depend_on_arrival_order(spark, scratch):
+    files = {
+        "roster-000000002.csv": ["a,1,NEW,1", "b, 1,X,2", "short,1"],
+        "roster-000000001.csv": ["a,1,OLD,9", "b,1,Y,3", "b,1,Z,4", "id,yearId,teamId,rank"],
+        "roster-000000001.retry.csv": ["a,1,OLD,9", "b,1,Y,3", "b,1,Z,4", "id,yearId,teamId,rank"],
+    }
+    wanted = {("a", "1", "NEW", "1", 2, 1), ("b", " 1", "X", "2", 2, 2), ("b", "1", "Z", "4", 1, 3), ("id", "yearId", "teamId", "rank", 1, 4)}
+    for order in (1, -1):
+        root = f"{scratch}/{order}"
+        for at, (name, lines) in enumerate(files.items()):
+            land(root, name, lines, 10 + order * at)
+        job = CurrentRoster(spark, f"{root}/incoming/roster", f"{root}/table", f"{root}/checkpoint", root=root, max_files=1)
+        job.start().awaitTermination()
+        assert set(map(tuple, job.read().collect())) == wanted
+        land(root, "roster-000000002.retry.csv", files["roster-000000002.csv"], 60)
+        job.start().awaitTermination()
+        assert set(map(tuple, job.read().collect())) == wanted
