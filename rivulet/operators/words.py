@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.fractions import fraction_order
 from rivulet.functions.text import decode_utf8, split_keep_inner
 from rivulet.functions.timecols import epoch_window_end
 from rivulet.operators.logs import heavy_hitters
@@ -111,32 +112,55 @@ def word_heavy_hitters(messages: DataFrame, share: float = 0.005) -> DataFrame:
     return heavy_hitters(message_words(messages, keep=("topic",)), "topic", "word", share, "count_estimate", "topic_words")
 
 
-def lateness_profile(messages: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
-    """Per topic, how far record timestamps fall behind earlier records of the same partition.
+def record_lateness(records: DataFrame, earlier: DataFrame | None = None, chunk_offsets: int = 1 << 20) -> DataFrame:
+    """Add ``late_us``: how far a record's timestamp falls behind those at smaller offsets of its topic partition, at least 0.
 
-    A record's lateness is the largest timestamp at a smaller offset of its
-    partition minus its own, floored at 0.  The running maximum is computed in
-    two levels so that no task orders a whole topic partition: inside each block
-    of ``chunk_offsets`` offsets, and across the per-block maxima, whose number
-    grows only with the partition length over ``chunk_offsets``.
+    ``earlier`` may give the latest timestamp ``latest`` (epoch microseconds) per topic and partition
+    of records that came before all of these.  The running maximum is computed in two levels so
+    that no task orders a whole topic partition: inside each block of ``chunk_offsets``
+    offsets, and across the per-block maxima, whose number grows only with the
+    partition length over ``chunk_offsets``.  Copies of a record are equally late.
     """
-    # The join below drops nulls in its keys; dropped here, its two sides are alike and share one scan and shuffle.
-    recs = distinct_records(messages.dropna(subset=["topic", "partition"])).select(
-        "topic", "partition", "offset", F.unix_micros("timestamp").alias("_t")
-    ).withColumn("_block", F.coalesce(F.floor(F.col("offset") / F.lit(chunk_offsets)), F.lit(0)))
     part = ["topic", "partition"]
-    in_block = Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    local = recs.withColumn("_prev_max", F.max("_t").over(in_block))
-    blocks = recs.groupBy(*part, "_block").agg(F.max("_t").alias("_block_max"))
+    # The join below drops nulls in its keys; dropped here, its two sides are alike and share one scan and shuffle.
+    timed = records.dropna(subset=part).withColumn("_t", F.unix_micros("timestamp"))
+    timed = timed.withColumn("_block", F.coalesce(F.floor(F.col("offset") / F.lit(chunk_offsets)), F.lit(0)))
+    local = timed.withColumn("_latest", F.max("_t").over(Window.partitionBy(*part, "_block").orderBy("offset")))
+    blocks = timed.groupBy(*part, "_block").agg(F.max("_t").alias("latest"))
+    if earlier is not None:
+        blocks = blocks.unionByName(earlier.select(*part, F.lit(-1).cast("bigint").alias("_block"), "latest"))
     before = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_carried", F.max("_block_max").over(before)).drop("_block_max")
+    blocks = blocks.withColumn("_carried", F.max("latest").over(before)).drop("latest")
     joined = local.join(blocks, [*part, "_block"])
-    earlier = F.greatest(F.col("_prev_max"), F.col("_carried"))
-    lateness = F.greatest(F.coalesce(earlier - F.col("_t"), F.lit(0)), F.lit(0))
-    scored = joined.withColumn("_late", lateness)
-    return scored.groupBy("topic").agg(
+    late = F.greatest("_latest", "_carried") - F.col("_t")
+    return joined.withColumn("late_us", late).drop("_t", "_block", "_latest", "_carried")
+
+
+def lateness_profile(messages: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
+    """Per topic, how far record timestamps fall behind earlier records of the same partition."""
+    recs = distinct_records(messages).select("topic", "partition", "offset", "timestamp")
+    return record_lateness(recs, chunk_offsets=chunk_offsets).groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("_late") > 0, 1)).alias("late_records"),
-        F.count(F.when(F.col("_late") > F.lit(60_000_000), 1)).alias("late_over_1m"),
-        F.coalesce(F.max(F.col("_late") / F.lit(1_000_000.0)), F.lit(0.0)).alias("max_lateness_seconds"),
+        F.count(F.when(F.col("late_us") > 0, 1)).alias("late_records"),
+        F.count(F.when(F.col("late_us") > F.lit(60_000_000), 1)).alias("late_over_1m"),
+        F.coalesce(F.max(F.col("late_us") / F.lit(1_000_000.0)), F.lit(0.0)).alias("max_lateness_seconds"),
     )
+
+
+def trending_words(messages: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """Per hour of record time, the k words that rose most against their hourly average of the ``hours`` before.
+
+    Each record counts once.  The score is (n + 1) / (n_before / hours + 1), compared as an
+    exact fraction; ties go by word.  A word's hours are summed from those in which it
+    occurs, so the sum holds at most ``hours`` rows.  Tasks cut their own words to the k best of each hour first.
+    """
+    hourly = message_words(distinct_records(messages), keep=("timestamp",)).withColumn("window_end", epoch_window_end("timestamp", "1 hour"))
+    counts = hourly.groupBy("word", "window_end").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("_hour", F.call_function("div", F.unix_seconds("window_end"), F.lit(3600).cast("bigint")))
+    trailing = Window.partitionBy("word").orderBy("_hour").rangeBetween(-hours, -1)
+    counts = counts.withColumn("n_before", F.coalesce(F.sum("n").over(trailing), F.lit(0)))
+    counts = counts.withColumn("_order", fraction_order((F.col("n") + 1) * hours, F.col("n_before") + hours))
+    best = Window.partitionBy("window_end").orderBy(F.desc("_order"), "word")
+    top = counts.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    score = (F.col("n") + 1) / (F.col("n_before") / hours + 1)
+    return top.select("window_end", "position", "word", "n", "n_before", score.alias("score"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import baskets as ops
+from rivulet.operators import companions
 from rivulet.sources.tables import read_table
 
 
@@ -126,3 +127,19 @@ def mine_basket_file(spark: SparkSession, path: str, out: str, min_support: floa
     report = ops.report_lines(m.itemsets(), m.rules())
     report.select("line", "kind").write.mode("overwrite").partitionBy("kind").text(out)
     return spark.read.option("lineSep", "\n").text(out).select(F.col("kind").cast("string"), F.col("value").alias("line"))
+
+
+def item_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every item, the ten other items whose baskets overlap most with its own."""
+    return companions.item_companions(ops.parse_baskets(read_table(spark, folder, "basket_lines")))
+
+
+ITEM_COMPANIONS_SQL = f"""
+WITH {_BASKETS_CTE},
+i AS (SELECT line_no, unnest(list_distinct(raw_items)) AS item FROM b),
+f AS (SELECT item, count(*) AS n FROM i GROUP BY 1),
+p AS (SELECT a.item, b.item AS companion, count(*) AS baskets FROM i a JOIN i b ON a.line_no = b.line_no AND a.item <> b.item GROUP BY 1, 2),
+q AS (SELECT p.*, baskets / (f.n + g.n - baskets) AS similarity FROM p JOIN f USING (item) JOIN f g ON g.item = p.companion),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY item ORDER BY similarity DESC, companion) AS INTEGER) AS position FROM q)
+SELECT item, position, companion, baskets, similarity FROM r WHERE position <= 10
+"""

@@ -77,6 +77,11 @@ def message_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ops.lateness_profile(topic_messages(spark, folder))
 
 
+def trending_topic_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of record time, the ten words that rose most against the 24 hours before."""
+    return ops.trending_words(topic_messages(spark, folder))
+
+
 # Word splitting in SQL: every single space, trailing empty words dropped.
 _SOCKET_WORDS_CTE = """
 w AS (
@@ -173,3 +178,24 @@ c AS (SELECT topic, word, count(*) AS count_estimate FROM w GROUP BY 1, 2),
 n AS (SELECT topic, count(*) AS topic_words FROM w GROUP BY 1)
 SELECT topic, word, count_estimate, topic_words FROM c JOIN n USING (topic) WHERE count_estimate >= 0.005 * topic_words
 """
+
+TRENDING_TOPIC_WORDS_SQL = f"""
+WITH {_TOPIC_WORDS_CTE.replace("FROM topic_messages)", 'FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages))')},
+c AS (SELECT epoch_us("timestamp") // 3600000000 + 1 AS h, word, count(*) AS n FROM w GROUP BY 1, 2),
+b AS (SELECT *, CAST(coalesce(sum(n) OVER (PARTITION BY word ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS n_before FROM c),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY h ORDER BY 24 * (n + 1) / (n_before + 24) DESC, word) AS INTEGER) AS position FROM b)
+SELECT make_timestamp(h * 3600000000) AS window_end, position, word, n, n_before, (n + 1) / (n_before / 24 + 1) AS score FROM r WHERE position <= 10
+"""
+
+# Windows that end by the latest timestamp minus an hour, without records more than an hour late.
+FINAL_TOPIC_WORD_COUNTS_SQL = f"""
+WITH {_TOPIC_WORDS_CTE},
+l AS (
+  SELECT DISTINCT topic, "partition", "offset",
+         epoch_us(max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset")) - epoch_us("timestamp") AS late_us
+  FROM topic_messages),
+k AS (SELECT w.* FROM w JOIN l USING (topic, "partition", "offset") WHERE late_us <= 3600000000)
+SELECT make_timestamp(epoch_us("timestamp") // 2000000 * 2000000 + 2000000 * k) AS window_end, word, count(*) AS n
+FROM k AS w, range(1, 31) r(k) GROUP BY 1, 2
+HAVING window_end <= (SELECT max("timestamp") FROM topic_messages) - INTERVAL 1 HOUR
+"""

@@ -17,6 +17,7 @@ from rivulet.sources.feeds import BROKER_RECORD_SCHEMA
 from rivulet.sources.store import write_store
 from rivulet.streaming import recount
 from rivulet.streaming.progress import refuse_fresh_checkpoint
+from rivulet.streaming.snapshots import SnapshotTable
 from rivulet.streaming.team_job import start_query
 
 
@@ -137,6 +138,72 @@ class TopicWordCounts:
         return self.windows(spark.read.schema(self.SCHEMA).parquet(self.out))
 
 
+class FinalTopicWordCounts(TopicWordCounts):
+    """Word counts per window, each written once, when the watermark passes the window's end.
+
+    The watermark is the latest timestamp so far minus ``delay``.  A record is too late if it falls
+    more than ``delay`` behind earlier records of its topic partition.  Such records go to the
+    side table ``<out>-late`` and count in no window.  The job keeps the latest timestamp of
+    each topic partition, a row for each, as its state before every micro-batch.  So neither batch cuts
+    nor restarts change which records are late.  It relies on partitions being read in step:
+    a record that is on time must not come when its windows are written.
+    """
+
+    STATE = "topic string, partition int, latest bigint"
+
+    def __init__(self, records: DataFrame, checkpoint: str, out: str, *, delay="1 hour", **options):
+        super().__init__(records, checkpoint, f"{out.rstrip('/')}-panes", **options)
+        self.final, self.late, self.delay_us = out.rstrip("/"), f"{out.rstrip('/')}-late", micros_of(delay)
+        self.state = SnapshotTable(records.sparkSession, f"{self.final}-state", T.StructType.fromDDL(self.STATE))
+
+    def closed_windows(self, after_us: int | None, until_us: int, first_pane_ms: int | None) -> DataFrame:
+        """Windows that end after one watermark and up to the next, from the panes stored near them."""
+        spark = self.records.sparkSession
+        low = first_pane_ms if after_us is None else after_us // 1000 - self.reach_ms
+        high, day = until_us // 1000, 86_400_000
+        days = range((low - 1) // day, (high - 1) // day + 1) if low is not None else ()
+        folders = [f"{self.out}/day={dt.date(1970, 1, 1) + dt.timedelta(days=d)}" for d in days]
+        folders = [f for f in folders if fs.has_files(spark, f)]
+        panes = spark.createDataFrame([], self.SCHEMA)
+        if folders:
+            panes = spark.read.schema(self.SCHEMA).option("basePath", self.out).parquet(*folders).where(F.col("key_ms").between(low, high))
+        ends = F.unix_micros("window_end")
+        return self.windows(panes).where((ends > (after_us if after_us is not None else -(1 << 62))) & (ends <= until_us))
+
+    def sink(self, records: DataFrame, batch_id: int) -> None:
+        before = self.state.read(before=batch_id)
+        records = ops.record_lateness(ops.select_topics(records, self.topics), before).persist()
+        latest = records.select("topic", "partition", F.unix_micros("timestamp").alias("latest")).unionByName(before)
+        self.state.write(latest.groupBy("topic", "partition").agg(F.max("latest").alias("latest")), batch_id)
+        too_late = records.where(F.col("late_us") > self.delay_us).withColumn("ingest_batch", F.lit(batch_id))
+        too_late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(self.late)
+        words = ops.message_words(records.where(F.col("late_us") <= self.delay_us), keep=("timestamp",))
+        panes = recount.tag(words, "timestamp", self.slide, batch_id).groupBy("key_ms", "word", "day", "ingest_batch").agg(F.count(F.lit(1)).alias("c")).persist()
+        recount.keep_raw(panes, self.out)
+        old, new = (table.agg(F.max("latest")).first()[0] for table in (before, self.state.read(before=batch_id + 1)))
+        if new is not None:
+            first = panes.agg(F.min("key_ms")).first()[0]
+            closed = self.closed_windows(None if old is None else old - self.delay_us, new - self.delay_us, first)
+            closed.write.mode("overwrite").parquet(f"{self.final}/emitted_batch={batch_id}")
+        panes.unpersist()
+        records.unpersist()
+
+    def start(self, trigger: str | None = "2 seconds") -> StreamingQuery:
+        refuse_fresh_checkpoint(self.records.sparkSession, self.checkpoint, self.final)
+        return super().start(trigger)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        schema = "window_end timestamp, word string, n bigint"
+        if not fs.has_files(spark, self.final):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.final)
+
+    def read_late(self, spark: SparkSession) -> DataFrame:
+        """The records set aside, with how late they were."""
+        schema = T.StructType([*BROKER_RECORD_SCHEMA.fields, T.StructField("late_us", T.LongType(), True)])
+        return spark.read.schema(schema).parquet(self.late) if fs.has_files(spark, self.late) else spark.createDataFrame([], schema)
+
+
 def sliding_word_stream(records: DataFrame, topics=None, length="60 seconds", slide="2 seconds", *, delay: str) -> DataFrame:
     """Streaming sliding-window word counts by record time.
 

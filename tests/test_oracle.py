@@ -44,8 +44,10 @@ CASES = [
     (words.distinct_words_per_window, words.DISTINCT_WORDS_PER_WINDOW_SQL),
     (words.topic_word_totals, words.TOPIC_WORD_TOTALS_SQL),
     (words.message_lateness_profile, words.MESSAGE_LATENESS_PROFILE_SQL),
+    (words.trending_topic_words, words.TRENDING_TOPIC_WORDS_SQL),
     (words.word_heavy_hitters, words.WORD_HEAVY_HITTERS_SQL),
     (baskets.item_support_counts, baskets.ITEM_SUPPORT_COUNTS_SQL),
+    (baskets.item_companions, baskets.ITEM_COMPANIONS_SQL),
     (baskets.basket_size_histogram, baskets.BASKET_SIZE_HISTOGRAM_SQL),
 ]
 

@@ -7,13 +7,13 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.sources.feeds import collector_streams
+from rivulet.sources.feeds import BROKER_RECORD_SCHEMA, broker_files, collector_streams
 from rivulet.streaming import collector_job as C
 from rivulet.streaming.progress import CheckpointMismatch
 from rivulet.streaming.keyed import KeyedTable
 from rivulet.streaming.roster_streams import BacklogBatches, CurrentRoster, RunningTotals, TotalsUpsert, ingest_lines, read_lines_table
 from rivulet.streaming.team_job import TeamSummaryJob
-from rivulet.streaming.word_jobs import TopicRecordIngest
+from rivulet.streaming.word_jobs import FinalTopicWordCounts, TopicRecordIngest
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 
@@ -392,3 +392,25 @@ def test_current_roster_does_not_depend_on_arrival_order(spark, scratch):
         land(root, "roster-000000002.retry.csv", files["roster-000000002.csv"], 60)
         job.start().awaitTermination()
         assert set(map(tuple, job.read().collect())) == wanted
+
+
+def test_final_windows_do_not_depend_on_batches(spark, scratch):
+    # Made-up records in order of arrival: (offset, seconds, value); one falls 90 seconds behind, one 20 seconds.
+    rows = [(0, 0, b"a b"), (1, 100, b"a"), (2, 10, b"late"), (3, 80, b"a"), (3, 80, b"a"), (4, 200, None), (5, 260, b"open")]
+    results = []
+    for cut in (1, 3, 7):
+        root = f"{scratch}/{cut}"
+        for i in range(0, len(rows), cut):
+            part = [(None, v and bytearray(v), "t", 0, o, T0 + dt.timedelta(seconds=s), 0) for o, s, v in rows[i : i + cut]]
+            spark.createDataFrame(part, BROKER_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+            new = [f.path for f in os.scandir(f"{root}/in") if f.name.endswith(".parquet") and f.stat().st_mtime > 1_700_000_100]
+            os.utime(new[0], (1_700_000_000 + i, 1_700_000_000 + i))
+        for _ in range(2):  # the second run finds nothing new
+            job = FinalTopicWordCounts(broker_files(spark, f"{root}/in", max_files=1), f"{root}/ckpt", f"{root}/out", delay="1 minute")
+            job.start("available_now").awaitTermination()
+        results.append(sorted((int(r[0].timestamp()) - int(T0.timestamp()), r[1], r[2]) for r in job.read(spark).selectExpr("window_end", "word", "n").collect()))
+        assert [(r["offset"], r["late_us"]) for r in job.read_late(spark).collect()] == [(2, 90_000_000)]
+    assert results[0] == results[1] == results[2]
+    utc = int(results[0][0][0]) - 2  # windows are read in the host's time zone
+    counts = {(end - utc, word): n for end, word, n in results[0]}
+    assert counts[60, "a"] == 1 and counts[82, "a"] == 2 and counts[102, "a"] == 3 and max(counts)[0] == 160 and len(results[0]) == len(counts)
