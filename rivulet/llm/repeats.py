@@ -120,7 +120,9 @@ def repeated_in_cells(phrases: DataFrame, cells: int) -> DataFrame:
 def copied_texts(docs: DataFrame) -> DataFrame:
     """(at, is_first) of the documents whose whole text occurs more than once."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b"))
-    groups = texts.groupBy("a", "b").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first")).where("copies > 1")
+    # Grouped under a complement, so that Spark deals both sides of the join anew and can split a text with many copies.
+    groups = texts.groupBy(F.bitwise_not("a").alias("other"), "b").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+    groups = groups.where("copies > 1").withColumn("a", F.bitwise_not("other"))
     return texts.join(groups, ["a", "b"]).groupBy(F.col("doc_id").alias("at")).agg(F.max(F.expr("doc_id = first")).alias("is_first"))
 
 
