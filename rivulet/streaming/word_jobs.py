@@ -196,12 +196,14 @@ class FinalTopicWordCounts(TopicWordCounts):
         schema = "window_end timestamp, word string, n bigint"
         if not fs.has_files(spark, self.final):
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.final)
+        return spark.read.schema(schema).parquet(self.final).drop("emitted_batch")
 
     def read_late(self, spark: SparkSession) -> DataFrame:
         """The records set aside, with how late they were."""
         schema = T.StructType([*BROKER_RECORD_SCHEMA.fields, T.StructField("late_us", T.LongType(), True)])
-        return spark.read.schema(schema).parquet(self.late) if fs.has_files(spark, self.late) else spark.createDataFrame([], schema)
+        if not fs.has_files(spark, self.late):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.late).drop("ingest_batch")
 
 
 def sliding_word_stream(records: DataFrame, topics=None, length="60 seconds", slide="2 seconds", *, delay: str) -> DataFrame:
