@@ -11,7 +11,7 @@ from rivulet.sources.feeds import BROKER_RECORD_SCHEMA, broker_files, collector_
 from rivulet.streaming import collector_job as C
 from rivulet.streaming.progress import CheckpointMismatch
 from rivulet.streaming.keyed import KeyedTable
-from rivulet.streaming.roster_streams import BacklogBatches, CurrentRoster, RunningTotals, TotalsUpsert, ingest_lines, read_lines_table
+from rivulet.streaming.roster_streams import BacklogBatches, BatchSql, CurrentRoster, RunningTotals, TotalsUpsert, ingest_lines, read_lines_table
 from rivulet.streaming.team_job import TeamSummaryJob
 from rivulet.streaming.word_jobs import FinalTopicWordCounts, TopicRecordIngest
 
@@ -120,6 +120,19 @@ def test_ingest_running_totals_backlog_and_upsert(spark, landing):
         TotalsUpsert(spark, indir, os.path.join(landing, "upsert"), os.path.join(landing, "c5"), root=landing).start()
 
 
+def test_user_sql_sees_whole_arrival_batches(spark, landing):
+    # r2 and r3 arrive in one batch but in different micro-batches; r4 comes for it after a restart.
+    sql = "SELECT count(*) AS n, count(DISTINCT key) AS keys FROM roster HAVING count(*) > 1"
+    folders = os.path.join(landing, "incoming", "roster"), os.path.join(landing, "out", "sql"), os.path.join(landing, "ckpt")
+    job = BatchSql(spark, *folders, sql=sql, root=landing, max_files=1)
+    job.start().awaitTermination()
+    assert sorted(map(tuple, job.read().select("batch", "n", "keys").collect())) == [(1767571204000, 3, 1), (1767571212000, 3, 1)]
+    land(landing, "r4.csv", ["w,1,W,1"], 11)
+    land(landing, "r5.csv", ["w,1,W,1", "bad"], 13)  # a batch of one record gives no row
+    BatchSql(spark, *folders, sql=sql, root=landing).start().awaitTermination()
+    assert sorted(map(tuple, job.read().select("batch", "n", "keys").collect())) == [(1767571204000, 3, 1), (1767571212000, 4, 1)]
+
+
 def test_collector_job_and_event_ingest(spark, scratch):
     # Made-up collector events, one of them malformed.
     rows = [
