@@ -51,6 +51,11 @@ class Mined:
         """``items`` sorted ascending in byte order, ``freq`` the number of baskets holding them all."""
         return self.model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
 
+    def item_counts(self) -> DataFrame:
+        """Baskets holding each frequent item, which every item of a rule is."""
+        singles = self.itemsets().where(F.size("items") == 1)
+        return singles.select(F.col("items")[0].alias("item"), F.col("freq").alias("baskets"))
+
     def rules(self) -> DataFrame:
         """Rules X => y with ``confidence = freq(X + y) / freq(X)``, plus ``support`` and ``lift``."""
         return self.model.associationRules.select(
@@ -113,37 +118,66 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(same, ["items", "freq"], "left_anti")
 
 
-def recommendations(baskets: DataFrame, rules: DataFrame, item_counts: DataFrame, broadcast_bytes: int = 32 << 20) -> DataFrame:
-    """For each basket, the sorted distinct consequents of rules whose antecedent it holds and whose consequent it lacks.
+def _rules_met(
+    baskets: DataFrame, rules: DataFrame, item_counts: DataFrame, broadcast_bytes: int, how: str, also=None
+) -> tuple[DataFrame, DataFrame]:
+    """Rules (keyed, with ``_y`` for the consequent) and the baskets joined with those whose antecedent they hold.
 
     Each rule is keyed by the rarest item of its antecedent, and a basket meets
     only the rules keyed by one of its items; containment of the rest is checked on
-    the pair.  Keys are frequent items, of which there are at most the mean basket size
-    over the minimum support, so their list is sent along as a constant.  The rules
-    are broadcast if their measured size is below ``broadcast_bytes``; otherwise the
-    join shuffles and adaptive execution splits hot keys.  ``line_no`` identifies a
-    basket.  Baskets with no prediction get an empty array.
+    the pair, like the further condition ``also``.  Keys are frequent items, of which
+    there are at most the mean basket size over the minimum support, so their list is
+    sent along as a constant.  The rules are broadcast if their measured size is below ``broadcast_bytes``; otherwise the
+    join shuffles and adaptive execution splits hot keys.
     """
     rarity = item_counts.select("item", F.col("baskets").alias("_count"))
-    keyed = rules.select("antecedent", F.col("consequent")[0].alias("_y"), F.explode("antecedent").alias("item"))
-    keyed = keyed.join(rarity, "item").groupBy("antecedent", "_y").agg(F.min(F.struct("_count", "item")).alias("_rarest"))
-    keyed = keyed.select("antecedent", "_y", F.col("_rarest.item").alias("item")).persist()
+    rule = ["antecedent", "_y", *[c for c in rules.columns if c not in ("antecedent", "consequent")]]
+    keyed = rules.withColumn("_y", F.col("consequent")[0]).select(*rule, F.explode("antecedent").alias("item"))
+    keyed = keyed.join(rarity, "item").groupBy(*rule).agg(F.min(F.struct("_count", "item")).alias("_rarest"))
+    keyed = keyed.select(*rule, F.col("_rarest.item").alias("item")).persist()
     found = keyed.agg(
         F.collect_set("item").alias("keys"), F.sum(F.length(F.array_join("antecedent", " ")) + F.length("_y") + 64).alias("bytes")
     ).first()
-    if (found["bytes"] or 0) <= broadcast_bytes:
-        keyed = F.broadcast(keyed)
     keys = F.array(*[F.lit(k) for k in found["keys"]]).cast("array<string>")
     held = baskets.select("line_no", "items", F.explode_outer(F.array_intersect("items", keys)).alias("item")).alias("b")
-    applies = (
-        (F.col("b.item") == F.col("r.item"))
-        & (F.size(F.array_except("r.antecedent", "b.items")) == 0)
-        & ~F.array_contains("b.items", F.col("r._y"))
-    )
-    matched = held.join(keyed.alias("r"), applies, "left")
+    applies = (F.col("b.item") == F.col("r.item")) & (F.size(F.array_except("r.antecedent", "b.items")) == 0)
+    if also is not None:
+        applies = applies & also
+    small = (found["bytes"] or 0) <= broadcast_bytes
+    return keyed, held.join((F.broadcast(keyed) if small else keyed).alias("r"), applies, how)
+
+
+def recommendations(baskets: DataFrame, rules: DataFrame, item_counts: DataFrame, broadcast_bytes: int = 32 << 20) -> DataFrame:
+    """For each basket, the sorted distinct consequents of rules whose antecedent it holds and whose consequent it lacks.
+
+    ``line_no`` identifies a basket.  Baskets with no prediction get an empty array.
+    """
+    lacks = ~F.array_contains("b.items", F.col("r._y"))
+    _, matched = _rules_met(baskets, rules.select("antecedent", "consequent"), item_counts, broadcast_bytes, "left", lacks)
     return matched.groupBy("line_no").agg(F.array_sort(F.collect_set("_y")).alias("prediction"))
 
 
+def tested_rules(held_out: DataFrame, rules: DataFrame, item_counts: DataFrame, broadcast_bytes: int = 32 << 20) -> DataFrame:
+    """How rules do on baskets that they were not mined from.
+
+    ``test_baskets`` held-out baskets hold a rule's antecedent, ``test_hits`` of them its consequent
+    too.  A rule that no basket matches keeps its row, with a NULL ``test_confidence``.  Every task
+    first counts its own baskets, so a rule that most baskets meet costs one row a task.
+    """
+    keyed, matched = _rules_met(held_out, rules.select("antecedent", "consequent", "confidence"), item_counts, broadcast_bytes, "inner")
+    hit = F.array_contains("b.items", F.col("r._y")).cast("bigint")
+    tests = matched.groupBy("r.antecedent", "r._y").agg(F.count(F.lit(1)).alias("test_baskets"), F.sum(hit).alias("test_hits"))
+    tested = keyed.drop("item").join(tests, ["antecedent", "_y"], "left")
+    return tested.select(
+        "antecedent",
+        F.array("_y").alias("consequent"),
+        "confidence",
+        F.coalesce("test_baskets", F.lit(0).cast("bigint")).alias("test_baskets"),
+        F.coalesce("test_hits", F.lit(0).cast("bigint")).alias("test_hits"),
+        (F.col("test_hits") / F.col("test_baskets")).alias("test_confidence"),
+    )
+
+
 def report_lines(itemsets: DataFrame, rules: DataFrame) -> DataFrame:
     """Readable lines: '[a,b], freq' per itemset and '[a] => [c], confidence' per rule."""
     sets = itemsets.select(

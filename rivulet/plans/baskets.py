@@ -64,9 +64,15 @@ def rule_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Per basket, the items the mined rules predict and the basket lacks."""
     baskets = basket_items(spark, folder).cache()
     m = ops.Mined(baskets)
-    # Every antecedent item is frequent, so the mined single-item sets already hold its basket count.
-    singles = m.itemsets().where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("baskets"))
-    return ops.recommendations(baskets, m.rules(), singles)
+    return ops.recommendations(baskets, m.rules(), m.item_counts())
+
+
+def rule_holdout_check(spark: SparkSession, folder: str, every: int = 5) -> DataFrame:
+    """Rules mined from four fifths of the baskets, scored on every fifth one, to show which of them hold up."""
+    baskets = basket_items(spark, folder)
+    held_out = F.col("line_no") % every == 0
+    m = ops.Mined(baskets.where(~held_out))
+    return ops.tested_rules(baskets.where(held_out), m.rules(), m.item_counts())
 
 
 def basket_mining_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,3 +148,21 @@ n AS (SELECT *, CAST(regexp_extract(source_file, 'roster-([0-9]+)[^/]*$', 1) AS
 SELECT DISTINCT ON (fields[1], fields[2]) fields[1] AS id, fields[2] AS yearId, fields[3] AS teamId, fields[4] AS rank, file_number, line_no
 FROM n ORDER BY fields[1], fields[2], file_number DESC, line_no DESC, source_file DESC
 """
+
+
+def team_batch_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file, how late it came for the 4-second batch that it was due in: what a watermark has to allow for."""
+    return ops.file_lateness(roster_lines(spark, folder))
+
+
+TEAM_BATCH_LATENESS_SQL = """
+WITH files AS (
+  SELECT source_file, min(arrived_at) AS arrived_at, CAST(regexp_extract(source_file, 'roster-([0-9]+)[^/]*$', 1) AS BIGINT) AS n
+  FROM roster_lines GROUP BY 1),
+d AS (
+  SELECT *, min(arrived_at) OVER (PARTITION BY n // 10000000 ORDER BY n RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS first FROM files),
+e AS (SELECT *, make_timestamp(epoch_us(first) // 4000000 * 4000000 + 4000000) AS due_batch_end FROM d)
+SELECT source_file, arrived_at, due_batch_end,
+       greatest(coalesce((epoch_us(arrived_at) - epoch_us(due_batch_end)) / 1e6, 0), 0) AS lateness_seconds
+FROM e
+"""

@@ -372,6 +372,41 @@ def test_recommendations_with_and_without_broadcast(spark):
     assert [r["prediction"] for r in none.collect()] == [[]] * 5
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 32 << 20])
+def test_rules_on_held_out_baskets_match_brute_force(spark, broadcast_bytes):
+    rng = random.Random(5)
+    draw = lambda: [i for i, p in zip("abcdef", (0.9, 0.6, 0.5, 0.3, 0.2, 0.1)) if rng.random() < p] or [""]
+    mined_from, held_out = [draw() + ["z"] for _ in range(200)], [draw() for _ in range(60)] + [["a", "b"]] * 5
+    m = B.Mined(basket_df(spark, mined_from), 0.05, 0.5)
+    got = B.tested_rules(basket_df(spark, held_out), m.rules(), m.item_counts(), broadcast_bytes).collect()
+    rules = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"] for r in m.rules().collect()}
+    assert len(got) == len(rules)
+    for r in got:
+        x, y = set(r["antecedent"]), r["consequent"]
+        matching = [b for b in held_out if x <= set(b)]
+        hits = sum(y[0] in b for b in matching)
+        assert r["confidence"] == rules[tuple(r["antecedent"]), tuple(y)]
+        assert (r["test_baskets"], r["test_hits"]) == (len(matching), hits)
+        assert r["test_confidence"] == (hits / len(matching) if matching else None)
+    assert any(r["test_baskets"] == 0 for r in got) and any(r["test_hits"] for r in got)
+
+
+@pytest.mark.parametrize("block", [1, 7, 4096])
+def test_file_lateness_matches_brute_force_across_blocks(spark, block):
+    rng = random.Random(3)
+    files = {f"in/roster-{n}{end}": T0 + dt.timedelta(seconds=n % 1000 * 3 + rng.choice([0, 0, 1.5, 40]))
+             for n in [*range(100, 140), *range(1000, 1020)] for end in (".csv", ".retry.csv") if end == ".csv" or rng.random() < 0.3}
+    files["in/other.csv"] = T0  # a name without a number: due at no time
+    lines = spark.createDataFrame([(f, i, t, "x") for f, t in files.items() for i in (1, 2)], "source_file string, line_no int, arrived_at timestamp, line string")
+    got = {r["source_file"]: r["lateness_seconds"] for r in R.file_lateness(lines, series=1000, block=block).collect()}
+    number = lambda f: int(f.split("-")[1].split(".")[0]) if "-" in f else None
+    assert got.keys() == files.keys()
+    for f, at in files.items():
+        later = [t for g, t in files.items() if number(f) and number(g) and number(g) > number(f) and number(g) // 1000 == number(f) // 1000]
+        due = (min(later).timestamp() // 4 + 1) * 4 if later else at.timestamp()
+        assert got[f] == pytest.approx(max(at.timestamp() - due, 0)), f
+
+
 def test_heavy_hitters_and_approx_distinct(spark):
     data = [("d1", "hot")] * 500 + [("d1", f"w{i}") for i in range(300)] + [("d1", "mid")] * 5
     df = spark.createDataFrame(data, "g string, item string")

@@ -13,6 +13,7 @@ CASES = [
     (roster.team_batch_summaries, roster.TEAM_BATCH_SUMMARIES_SQL),
     (roster.team_running_totals, roster.TEAM_RUNNING_TOTALS_SQL),
     (roster.roster_current_records, roster.ROSTER_CURRENT_RECORDS_SQL),
+    (roster.team_batch_lateness, roster.TEAM_BATCH_LATENESS_SQL),
     (roster.roster_duplicate_files, roster.ROSTER_DUPLICATE_FILES_SQL),
     (summaries.summary_batch_sizes, summaries.SUMMARY_BATCH_SIZES_SQL),
     (summaries.summary_batch_keys, summaries.SUMMARY_BATCH_KEYS_SQL),
