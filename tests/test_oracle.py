@@ -37,6 +37,9 @@ CASES = [
     (logs.referer_error_share, logs.REFERER_ERROR_SHARE_SQL),
     (traffic.access_log_fields, traffic.ACCESS_LOG_FIELDS_SQL),
     (traffic.page_traffic_daily, traffic.PAGE_TRAFFIC_DAILY_SQL),
+    (traffic.visitor_page_flow, traffic.VISITOR_PAGE_FLOW_SQL),
+    (traffic.visitor_retention_weekly, traffic.VISITOR_RETENTION_WEEKLY_SQL),
+    (traffic.collector_outages, traffic.COLLECTOR_OUTAGES_SQL),
     (words.word_counts, words.WORD_COUNTS_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.socket_batch_word_counts, words.SOCKET_BATCH_WORD_COUNTS_SQL),
