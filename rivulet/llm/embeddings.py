@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by cosine, in tiles of two shards.
 
-Equal vectors of a label are first folded into one.  The rest are dealt into shards,
-and every vector is compared with every shard of its label, so no link is missed.
-Pairs found are verified by their cosine in double precision and united into
-components.
+Equal vectors of a label are first folded into one.  A label of more than one shard is cut
+into cells around some of its own vectors, and every vector is compared with all shards of
+the cells that can hold a link of it.  Which cells can follows from the geometry, so no
+link is missed.  Pairs found are verified by their cosine in double precision and united
+into components.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from rivulet.sources.tables import read_table
 MARGIN = 1e-5
 #: Queries that are compared with a shard at once.
 QUERIES = 512
+#: Cells that a label is cut into, on average at most; a cell may hold many shards.
+CELLS = 256
 
 
 def _vectors(table: pa.Table, vector: str) -> np.ndarray:
@@ -76,6 +79,47 @@ def compare_shards(least: float):
     return compare
 
 
+def cells_to_visit(x: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each unit vector, that of its nearest centre, and which cells can hold a vector with a cosine of ``least`` to it.
+
+    A cell lies on its centre's side of the plane halfway to any other centre.  A vector whose distance
+    from the plane between its own cell and another is above the sine of the angle has no link there.
+    """
+    near = x @ centres.T
+    own = near.argmax(axis=1)
+    if least <= 0:
+        return own, np.ones(near.shape, dtype=bool)
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    reach = np.sqrt(max(1 - least * least, 0)) + MARGIN
+    return own, near.max(axis=1, keepdims=True) - near <= reach * apart[own] + 1e-9
+
+
+def _cut(folded: DataFrame, least: float, shard_rows: int) -> DataFrame:
+    """Add to each vector its ``cell`` and the cells that it ``visits``.  Labels of one shard stay whole."""
+    columns = ["label", "width", "vector", "first", "copies"]
+
+    def assign(key: tuple, rows: pa.Table, centres: pa.Table) -> pa.Table:
+        own, visited = np.zeros(rows.num_rows, dtype=int), np.ones((rows.num_rows, 1), dtype=bool)
+        if rows.num_rows and centres.num_rows:
+            own, visited = cells_to_visit(_vectors(rows, "vector"), _vectors(centres.sort_by("number"), "centre"), least)
+        ends = np.append(0, np.cumsum(visited.sum(axis=1)))
+        visits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(visited)[1], pa.int32()))
+        return rows.select(columns).append_column("cell", pa.array(own, pa.int32())).append_column("visits", visits)
+
+    sizes = folded.groupBy("label", "width").agg(F.count("*").alias("rows"))
+    sized = folded.join(sizes, ["label", "width"]).withColumn("shards", F.ceil(F.col("rows") / shard_rows).cast("int"))
+    whole = sized.where("shards = 1").select(*columns, F.lit(0).alias("cell"), F.array(F.lit(0)).cast("array<int>").alias("visits"))
+    large = sized.where("shards > 1")
+    drawn = F.pmod(F.xxhash64("first", F.lit(1)), F.greatest(F.lit(shard_rows), F.ceil(F.col("rows") / CELLS))) == 0
+    centres = large.where(drawn).select(
+        F.col("label").alias("of"), F.col("width").alias("size"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("to"),
+        F.col("vector").alias("centre"), F.col("first").alias("number"),
+    )
+    parts = large.select(*columns, F.pmod(F.xxhash64("first"), F.col("shards")).cast("int").alias("part"))
+    pairs = parts.groupBy("label", "width", "part").cogroup(centres.groupBy("of", "size", "to"))
+    return whole.unionByName(pairs.applyInArrow(assign, whole.schema))
+
+
 def near_embeddings(vectors: DataFrame, least: float, shard_rows: int = 4096) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least``.
 
@@ -90,18 +134,26 @@ def near_embeddings(vectors: DataFrame, least: float, shard_rows: int = 4096) ->
     rows = stored(rows.withColumn("vector", F.when(sound, F.col("vector"))), "embeddings")
     folded = rows.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     folded = stored(folded.withColumn("width", F.size("vector")), "folded-embeddings")
-    sizes = folded.groupBy("label", "width").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
-    spread = folded.join(sizes, ["label", "width"])
-    shard = F.pmod(F.xxhash64("first"), F.col("shards")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    members = spread.select("label", "width", shard.alias("shard"), "shards", "vector", "first", "copies")
-    members = members.withColumn("block", every).drop("shards")
-    queries = spread.select(
-        F.col("label").alias("of"), F.col("width").alias("size"), shard.alias("part"), "shards",
-        F.col("vector").alias("query"), F.col("first").alias("number"),
+    cut = stored(_cut(folded, least, shard_rows), "embedding-cells")
+    visits = cut.select("label", "width", F.explode("visits").alias("cell"))
+    visits = visits.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("parts"))
+    cells = cut.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
+    cells = cells.join(visits, ["label", "width", "cell"])
+
+    def place(count: str):
+        return F.pmod(F.xxhash64("first"), F.col(count)).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    members = cut.drop("visits").join(cells, ["label", "width", "cell"]).withColumn("shard", place("shards"))
+    members = members.select("label", "width", "cell", "shard", every("parts").alias("block"), "vector", "first", "copies")
+    queries = cut.select("label", "width", "vector", "first", F.explode("visits").alias("cell")).join(cells, ["label", "width", "cell"])
+    queries = queries.select(
+        F.col("label").alias("of"), F.col("width").alias("size"), F.col("cell").alias("within"), every("shards").alias("against"),
+        place("parts").alias("part"), F.col("vector").alias("query"), F.col("first").alias("number"),
     )
-    queries = queries.withColumn("against", every).drop("shards")
-    tiles = queries.groupBy("of", "size", "against", "part").cogroup(members.groupBy("label", "width", "shard", "block"))
+    tiles = queries.groupBy("of", "size", "within", "against", "part").cogroup(members.groupBy("label", "width", "cell", "shard", "block"))
     found = stored(tiles.applyInArrow(compare_shards(least), "a long, b long, links long"), "embedding-links")
 
     counts = found.where("a = b").groupBy("a").agg(F.sum("links").alias("links"))

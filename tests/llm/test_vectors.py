@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from rivulet.llm import embeddings, search, smallworld
+from rivulet.llm import embeddings, search
 
 SCHEMA = "vec_id long, label int, embedding array<float>, links string"
 ODD = [(900, 1, None, ""), (901, 1, [], ""), (902, 1, [None] * 8, ""), (903, 1, [float("nan")] * 8, ""), (904, 1, [0.0] * 8, ""), (905, None, [1.0] * 8, "")]
@@ -28,6 +28,8 @@ def test_embedding_groups_match_brute_force(spark):
         component = np.where(linked, component, len(x)).min(axis=1)
     assert all(got[i] == (linked[i].sum() - 1, component[i]) for i in range(len(x)))
     assert all(got[r[0]] == (0, r[0]) for r in ODD)
+    finer = embeddings.near_embeddings(table, 0.98, shard_rows=7).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in finer} == got
     assert embeddings.near_embeddings(table.where("false"), 0.98).count() == 0
 
 
@@ -47,12 +49,15 @@ def test_few_links_between_large_shards_are_all_found(spark):
     assert [got[i] for i in range(len(x))] == links.tolist()
 
 
-def test_graph_search_finds_neighbours():
-    x = np.random.default_rng(4).normal(size=(1500, 16)).astype(np.float32)
+def test_cells_left_out_hold_no_links():
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.normal(size=(1000, 32)), 3, axis=0) + 0.1 * rng.normal(size=(3000, 32))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    ids, _ = smallworld.nearest(smallworld.build(x), x, x[:200], 32)
-    truth = np.argsort(-(x[:200] @ x.T), axis=1)[:, :10]
-    assert np.mean([len(np.intersect1d(a, b)) / 10 for a, b in zip(ids, truth)]) > 0.9
+    for least in (0.98, 0.9, -0.5):
+        own, visited = embeddings.cells_to_visit(x, np.vstack([x[:120:3], x[:1]]), least)  # one centre twice
+        query, node = np.nonzero(x @ x.T >= least)
+        assert visited[query, own[node]].all()
+        assert least < 0.98 or visited.mean() < 0.5
 
 
 def test_top_matches_are_exact(spark):
