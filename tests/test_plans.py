@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rivulet.plans import logs, roster, summaries, words
+from rivulet.plans import logs, roster, summaries, traffic, words
 
 PLANS = [
     roster.roster_records, roster.roster_malformed_lines, roster.team_rows_by_year, roster.team_batch_summaries,
@@ -17,6 +17,8 @@ PLANS = [
     logs.sliding_referer_requests, logs.request_batch_summaries, logs.log_event_dedup, logs.log_delivery_delay,
     logs.distinct_referers_hourly, logs.approx_distinct_referers_hourly, logs.referer_heavy_hitters,
     logs.referer_sessions, logs.referer_error_share,
+    traffic.page_traffic_daily, traffic.visitor_page_flow, traffic.visitor_retention_weekly, traffic.collector_outages,
+    roster.team_batch_lateness,
     words.socket_batch_word_counts, words.word_counts, words.top_words, words.topic_message_values,
     words.topic_message_dedup, words.topic_word_totals, words.topic_sliding_word_counts,
     words.tumbling_topic_word_counts, words.distinct_words_per_window, words.approx_distinct_words_per_window,
