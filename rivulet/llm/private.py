@@ -224,5 +224,6 @@ def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Find e-mail addresses, IP addresses, payment cards and phone numbers in all documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     marked = with_spans(docs, learn_candidates(spark))
-    counts = [F.size(F.filter("strict_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    kinds = F.col("strict_spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return marked.select("doc_id", *counts, F.sha2(listed(F.col("strict_spans")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

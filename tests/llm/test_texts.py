@@ -124,6 +124,14 @@ def test_private_data_and_redaction(spark):
     assert rows[2][1] == "é[PHONE]. +12345" and rows[4][1] is None and rows[1][1].startswith("[CARD], 4111")
 
 
+def test_private_data_counts_by_kind(spark, scratch):
+    # Made-up addresses and numbers.
+    text = "a@b.example, c@d.example, e@f.example, 10.0.0.1, 10.0.0.2, 4111 1111 1111 1111, +49 30 1234567"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = private.document_private_data(spark, scratch).orderBy("doc_id").collect()
+    assert [tuple(r[1:5]) for r in rows] == [(3, 2, 1, 1), (0, 0, 0, 0)]
+
+
 def test_private_data_in_other_forms(spark):
     # Made-up personal data in forms that the strict patterns leave out, and harmless sentences.
     pairs = [
