@@ -197,6 +197,22 @@ def test_sessions_match_brute_force_across_slices(spark):
         assert got == brute_sessions(points, 1800), chunk
 
 
+def test_sliding_counts_across_blocks(spark):
+    """Counts equal those of each row's own windows, and windows are made after the last shuffle."""
+    hour = 3600
+    rows = [(w, T0 + dt.timedelta(seconds=s)) for w, s in [("a", 0), ("a", 1), ("a", 59), ("b", hour - 1), ("b", hour + 239), ("b", hour + 241), ("b", 9 * hour), (None, 3)]]
+    counts = sliding_counts(spark.createDataFrame(rows, "word string, t timestamp"), "t", ["word"], "60 seconds", "2 seconds")
+    wanted = {}
+    for word, t in rows:
+        first = int((t - T0).total_seconds()) // 2 * 2 + 2
+        for end in range(first, first + 60, 2):
+            wanted[word, end] = wanted.get((word, end), 0) + 1
+    got = [((r["word"], int((r["window_end"] - T0).total_seconds())), r["n"]) for r in counts.collect()]
+    assert len(got) == len(wanted) and dict(got) == wanted
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_sliding_counts_fixture(spark):
     df = spark.createDataFrame([("a", T0 + dt.timedelta(seconds=1)), ("a", T0 + dt.timedelta(seconds=3))], "word string, t timestamp")
     got = {(r["window_end"] - T0).total_seconds(): r["n"] for r in sliding_counts(df, "t", ["word"], "60 seconds", "2 seconds").collect()}
