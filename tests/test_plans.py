@@ -72,3 +72,8 @@ def test_table_is_read_once(spark, sf001, plan):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1
+
+
+def test_sliding_requests_fan_out_after_the_last_shuffle(spark, sf001):
+    plan = logs.sliding_referer_requests(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
