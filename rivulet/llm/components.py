@@ -1,4 +1,7 @@
-"""Connected components of a link table, by alternating large and small stars."""
+"""Connected components of a link table, by alternating large and small stars.
+
+Joins are merges: tables that grow with the links would fill the driver if they were broadcast.
+"""
 
 from __future__ import annotations
 
@@ -14,13 +17,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     least = both.groupBy("node").agg(F.min("other").alias("least"))
     least = least.select(F.col("node").alias("at"), F.least("node", "least").alias("low"))
     larger = both.where("other > node")
-    return larger.join(least, F.col("node") == F.col("at")).select(F.col("other").alias("high"), "low").distinct()
+    return larger.join(least.hint("merge"), F.col("node") == F.col("at")).select(F.col("other").alias("high"), "low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "at")
-    joined = links.join(least, F.col("high") == F.col("at"))
+    joined = links.join(least.hint("merge"), F.col("high") == F.col("at"))
     moved = joined.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return least.select(F.col("at").alias("high"), F.col("least").alias("low")).union(moved).distinct()
 

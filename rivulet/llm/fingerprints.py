@@ -3,7 +3,8 @@
 Fingerprints have 64 bits.  A covering family of bit masks gives every pair of
 fingerprints within the radius at least one mask that leaves out all of their
 differing bits, so both fall into the same bucket of that mask's table and no
-pair is missed.
+pair is missed.  Tables of fingerprints are joined by merging, never broadcast, so
+the driver's memory does not depend on their number.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def links_within(marks: DataFrame, radius: int) -> DataFrame:
     masks = covering_masks(list(range(BITS)), radius)
     keyed = _bucketed(marks, F.array(*[F.lit(signed(m)) for m in masks]))
     sizes = keyed.groupBy("mask", "key").agg(F.count("*").alias("rows")).where("rows > 1")
-    shared = stored(keyed.join(sizes, ["mask", "key"]), "fingerprint-buckets")
+    shared = stored(keyed.join(sizes.hint("merge"), ["mask", "key"]), "fingerprint-buckets")
     wider = []
     for m in masks:
         free = [b for b in range(BITS) if not m >> b & 1]
@@ -136,12 +137,12 @@ def near_copies(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     marked = stored(with_fingerprint(docs, shingle), "fingerprints")
     marks = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     component = component_of(links_within(marks.select("fingerprint"), radius))
-    grouped = marks.join(component, F.col("fingerprint") == F.col("node"), "left")
+    grouped = marks.join(component.hint("merge"), F.col("fingerprint") == F.col("node"), "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
     first = grouped.groupBy(F.bitwise_not("component").alias("other")).agg(F.min("first").alias("component_id"))
     first = first.select(F.bitwise_not("other").alias("of"), "component_id")  # dealt out anew, so that large groups can be split
-    grouped = grouped.join(first, F.col("component") == F.col("of")).select(F.col("fingerprint").alias("mark"), "component_id")
-    return marked.join(grouped, F.col("fingerprint") == F.col("mark")).select("doc_id", "fingerprint", "component_id")
+    grouped = grouped.join(first.hint("merge"), F.col("component") == F.col("of")).select(F.col("fingerprint").alias("mark"), "component_id")
+    return marked.join(grouped.hint("merge"), F.col("fingerprint") == F.col("mark")).select("doc_id", "fingerprint", "component_id")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

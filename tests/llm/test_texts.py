@@ -124,6 +124,13 @@ def test_private_data_and_redaction(spark):
     assert rows[2][1] == "é[PHONE]. +12345" and rows[4][1] is None and rows[1][1].startswith("[CARD], 4111")
 
 
+def test_near_copies_broadcast_no_fingerprints(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "f")], "doc_id long, text string")
+    groups = fingerprints.near_copies(docs, shingle=4, radius=4)
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["doc_id"], r["component_id"]) for r in groups.collect()) == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_private_data_counts_by_kind(spark, scratch):
     # Made-up addresses and numbers.
     text = "a@b.example, c@d.example, e@f.example, 10.0.0.1, 10.0.0.2, 4111 1111 1111 1111, +49 30 1234567"
