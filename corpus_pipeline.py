@@ -38,7 +38,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     number = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
     groups = fingerprints.near_copies(docs.select(number.alias("doc_id"), "text"), shingle=4, radius=4)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.select(number.alias("number"), F.struct("*").alias("row")).join(first, F.col("number") == F.col("first"))
+    kept = docs.select(number.alias("number"), F.struct("*").alias("row")).join(first.hint("merge"), F.col("number") == F.col("first"))
     nth = F.row_number().over(Window.partitionBy("number").orderBy("number"))
     return kept.withColumn("nth", nth).where("nth = 1").select("row.*")
 

@@ -131,6 +131,13 @@ def test_near_copies_broadcast_no_fingerprints(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in groups.collect()) == [(1, 1), (2, 1), (3, 3)]
 
 
+def test_kept_documents_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "f")], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_near_copies(spark, docs, "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_private_data_counts_by_kind(spark, scratch):
     # Made-up addresses and numbers.
     text = "a@b.example, c@d.example, e@f.example, 10.0.0.1, 10.0.0.2, 4111 1111 1111 1111, +49 30 1234567"
