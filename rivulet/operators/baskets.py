@@ -5,9 +5,10 @@ at every single space (trailing empty items dropped, inner ones kept, an empty
 line giving ``['']``), and a repeated item is kept once at its first place.
 Items are text, so '007' and '7' differ and the empty item is an item.
 
-Mining uses Spark ML's parallel FP-growth: the frequent single items (at most
-``1 / minSupport`` times the mean basket size of them) are counted and shared,
-and conditional FP-trees are grown per item group in ``num_partitions`` tasks.
+The frequent single items (at most ``1 / minSupport`` times the mean basket size of them) are
+counted and shared.  Larger sets are mined from bitmaps of these items in blocks of baskets
+(:mod:`rivulet.operators.itemsets`).  Where supports are so low that a block's bitmaps would not fit
+a task, Spark ML's FP-growth mines them.
 Everything downstream (rules, lift, maximal and closed sets, recommendations)
 is joins and aggregates over the mined itemsets, which stay distributed.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import shortest_decimal, split_keep_inner, strip_controls
+from rivulet.operators.itemsets import block_baskets, frequent_sets
 
 MIN_SUPPORT = 0.02
 MIN_CONFIDENCE = 0.6
@@ -32,24 +34,37 @@ def parse_baskets(lines: DataFrame, line_col: str = "line", keep=("line_no",)) -
     return lines.select(*keep, items.alias("items"))
 
 
+#: Bytes of a block's bitmaps at most; above that FP-growth takes over.
+BITMAP_BYTES = 256 << 20
+
+
 class Mined:
-    """Frequent itemsets and rules of one FP-growth fit, plus the basket count N."""
+    """Frequent itemsets and rules of a set of baskets, plus the basket count N.
+
+    ``num_partitions`` bounds the tasks that mine.
+    """
 
-    def __init__(self, baskets: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, num_partitions: int | None = None):
+    def __init__(self, baskets: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, num_partitions: int | None = None,
+                 bitmap_bytes: int = BITMAP_BYTES):
         self.baskets = baskets.select("items").cache()
         self.n = self.baskets.count()
         self.min_support = min_support
         self.min_confidence = min_confidence
-        fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
-        if num_partitions:
-            fp = fp.setNumPartitions(num_partitions)
-        self.model = fp.fit(self.baskets)
+        min_count = max(1, math.ceil(min_support * self.n))
+        singles = self.baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+        frequent = [r["item"] for r in singles.where(F.col("n") >= min_count).select("item").collect()]
+        blocks = max(1, min(self.n // block_baskets(min_support), num_partitions or self.n))
+        if len(frequent) * self.n / blocks / 8 <= bitmap_bytes:
+            sets = frequent_sets(self.baskets, frequent, blocks, min_support, min_count)
+        else:
+            fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
+            sets = (fp.setNumPartitions(num_partitions) if num_partitions else fp).fit(self.baskets).freqItemsets
         # Itemsets feed both the itemset output and rule generation; keep them instead of mining twice.
-        self.model.freqItemsets.persist()
+        self._sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")).persist()
 
     def itemsets(self) -> DataFrame:
         """``items`` sorted ascending in byte order, ``freq`` the number of baskets holding them all."""
-        return self.model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+        return self._sets
 
     def item_counts(self) -> DataFrame:
         """Baskets holding each frequent item, which every item of a rule is."""
@@ -58,12 +73,16 @@ class Mined:
 
     def rules(self) -> DataFrame:
         """Rules X => y with ``confidence = freq(X + y) / freq(X)``, plus ``support`` and ``lift``."""
-        return self.model.associationRules.select(
-            F.array_sort("antecedent").alias("antecedent"),
-            F.col("consequent"),
-            F.col("confidence").cast("double").alias("confidence"),
-            F.col("support").cast("double").alias("support"),
-            F.col("lift").cast("double").alias("lift"),
+        held = self.itemsets().select(F.col("items").alias("antecedent"), F.col("freq").alias("_held"))
+        rules = _one_smaller(self.itemsets()).withColumnRenamed("items", "antecedent").join(held, "antecedent")
+        rules = rules.withColumn("confidence", F.col("parent_freq") / F.col("_held")).where(F.col("confidence") >= self.min_confidence)
+        n = F.lit(float(max(1, self.n)))
+        return rules.join(self.item_counts(), "item").select(
+            "antecedent",
+            F.array("item").alias("consequent"),
+            "confidence",
+            (F.col("parent_freq") / n).alias("support"),
+            (F.col("confidence") / (F.col("baskets") / n)).alias("lift"),
         )
 
 
@@ -90,7 +109,7 @@ def itemset_size_histogram(itemsets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _one_smaller(itemsets: DataFrame) -> DataFrame:
-    """Every subset with one item fewer of each itemset of two or more items, with the parent's freq.
+    """Every subset with one item fewer of each itemset of two or more items, with that ``item`` and the parent's freq.
 
     Downward closure makes these enough: if S has a frequent proper superset,
     it has one with exactly one more item.
@@ -98,7 +117,7 @@ def _one_smaller(itemsets: DataFrame) -> DataFrame:
     big = itemsets.where(F.size("items") >= 2)
     with_pos = big.select("items", "freq", F.posexplode("items").alias("_i", "_item"))
     return with_pos.select(
-        F.filter("items", lambda x, i: i != F.col("_i")).alias("items"), F.col("freq").alias("parent_freq")
+        F.filter("items", lambda x, i: i != F.col("_i")).alias("items"), F.col("_item").alias("item"), F.col("freq").alias("parent_freq")
     )
 
 

@@ -5,10 +5,13 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import baskets as B
+from rivulet.operators import itemsets
 from rivulet.operators import logs as L
 from rivulet.operators import roster as R
 from rivulet.operators import summaries as S
@@ -329,6 +332,26 @@ def test_mining_matches_brute_force(spark):
     assert any(line.endswith(f"], {want[('1', '2')]}") and line.startswith("[1,2]") for line in report)
 
 
+def test_mining_in_blocks_counts_sets_that_few_blocks_hold_often(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "BLOCK", 100)
+    rnd = random.Random(3)
+    draw = lambda: sorted({i for i, p in zip("abcdefgh", (0.7, 0.5, 0.4, 0.3, 0.25, 0.2, 0.2, 0.1)) if rnd.random() < p}) or [""]
+    baskets = [draw() for _ in range(6000)]
+    m = B.Mined(basket_df(spark, baskets), min_support=0.05, min_confidence=0.5)
+    assert m.n // itemsets.block_baskets(0.05) == 4
+    want = brute_itemsets(baskets, 0.05)
+    assert {tuple(r["items"]): r["freq"] for r in m.itemsets().collect()} == want
+    by_trees = B.Mined(basket_df(spark, baskets), min_support=0.05, min_confidence=0.5, bitmap_bytes=0)
+    assert rows(m.itemsets(), "items", "freq") == rows(by_trees.itemsets(), "items", "freq")
+
+
+def test_sets_missing_in_a_block_are_counted_there():
+    bits = [np.packbits(np.array(b * 16, dtype=bool)).tobytes() for b in ([1, 1, 0, 1], [0, 1, 0, 1])]
+    singles = pa.table({"block": [0, 0], "items": [["a"], ["b"]], "bits": bits})
+    got = itemsets.counted_in_block(pa.table({"block": [0, 0], "items": [["a", "b"], ["a"]]}), singles)
+    assert got.to_pydict() == {"items": [["a", "b"], ["a"]], "n": [32, 48]}
+
+
 def test_golden_fixture(spark):
     # Basket counts for items 38, 39, 41 and 48, derived by inclusion-exclusion from a published mining result.
     copies = {(): 19669, ("38",): 2946, ("39",): 14302, ("41",): 1416, ("48",): 9882, ("38", "39"): 3183,
