@@ -86,3 +86,18 @@ def test_command_line_totals_and_mine(spark, scratch, capsys):
         f.write("1 2\n1 2\n2\n")
     main(["mine", baskets, os.path.join(scratch, "mined"), "--support", "0.5", "--partitions", "2"])
     assert capsys.readouterr().out.startswith("wrote ")
+
+
+def test_many_batches_are_written_and_listed_by_a_few_tasks_per_core(spark, tmp_path):
+    path, cores = str(tmp_path / "store"), spark.sparkContext.defaultParallelism
+    store = spark.range(200).selectExpr("'A' AS teamId", "id + 1 AS numRows", "concat(id, ' ms') AS key")
+    write_store(store, path)
+    writers = {f.name.split("-")[1] for f in (tmp_path / "store").glob("key=*/*.parquet")}
+    assert len(writers) == min(cores, 200)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "listing")
+    stored = read_team_store(spark, path)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 4 * cores
+    assert stored.agg({"numRows": "sum"}).first()[0] == 20100
