@@ -101,3 +101,23 @@ def test_many_batches_are_written_and_listed_by_a_few_tasks_per_core(spark, tmp_
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
     assert max(s.numTasks for s in stages if s) <= 4 * cores
     assert stored.agg({"numRows": "sum"}).first()[0] == 20100
+
+
+def test_local_partitions_are_single_files_that_a_later_write_replaces(spark, tmp_path):
+    schema = "teamId string, numRows bigint, key string"
+    path = tmp_path / "store"
+    spark.createDataFrame([("old", 9, "2 ms")], schema).write.partitionBy("key").parquet(str(path))
+    rows = [("A", 1, "1 ms"), ("B", 2, "1 ms"), ("A", 3, "2 ms"), ("A", 4, "a:b+c%20/d"), ("A", 5, None)]
+    for partitions in (1, 3):
+        write_store(spark.createDataFrame(rows, schema), str(path), partitions=partitions)
+        assert sorted(map(tuple, read_team_store(spark, str(path)).collect()), key=str) == sorted(rows, key=str)
+    assert [f.suffix for f in (path / "key=1 ms").iterdir()] == [".parquet"]
+
+
+def test_interval_totals_open_only_matching_files(spark, tmp_path):
+    path = str(tmp_path / "store")
+    write_store(spark.range(20).selectExpr("'A' AS teamId", "id AS numRows", "concat(1769904000000 + id * 86400000, ' ms') AS key"), path)
+    between = store.totals_between(spark, path)
+    assert [tuple(r) for r in between.collect()] == [("A", 21, 7)]
+    leaf = between._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert leaf.metrics().get("numFiles").isDefined() and "PartitionFilters" in leaf.toString()
