@@ -469,3 +469,22 @@ def test_line_feed_stores_many_arrival_batches_in_few_files(spark, scratch):
     job.start("available_now").awaitTermination()
     assert job.read(spark).where("word = 'a' AND n = 2").count() == 300
     assert len(spark.read.parquet(out).inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_backlog_batches_are_cut_within_micro_batches_and_numbered_on(spark, scratch):
+    indir, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(indir)
+
+    def drain(names, second):
+        for name in names:
+            with open(os.path.join(indir, name), "w") as f:
+                f.write("" if name == "b" else f"1,2,{name},4\n")
+            os.utime(os.path.join(indir, name), (T0.timestamp() + second,) * 2)
+        job = BacklogBatches(spark, indir, out, os.path.join(scratch, "ckpt"), max_files=2)
+        job.start().awaitTermination()
+        return sorted(map(tuple, job.read().collect()))
+
+    first = [(0, "a", 1), (1, "c", 1), (1, "d", 1), (2, "e", 1)]  # b is empty and counts as a file
+    assert drain("edcba", 0) == first
+    assert drain("gf", 9) == [*first, (3, "f", 1), (3, "g", 1)]
+    assert sorted(n for n in os.listdir(out) if "=" in n) == ["ingest_batch=0", "ingest_batch=1"]
