@@ -488,3 +488,16 @@ def test_backlog_batches_are_cut_within_micro_batches_and_numbered_on(spark, scr
     assert drain("edcba", 0) == first
     assert drain("gf", 9) == [*first, (3, "f", 1), (3, "g", 1)]
     assert sorted(n for n in os.listdir(out) if "=" in n) == ["ingest_batch=0", "ingest_batch=1"]
+
+
+def test_micro_batch_handlers_run_adaptive_queries(spark, landing):
+    from rivulet.sources.landing import landed_lines
+    from rivulet.streaming.team_job import start_query
+
+    seen, lines = [], landed_lines(spark, os.path.join(landing, "incoming", "roster"))
+
+    def handler(batch, batch_id):
+        seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    start_query(lines, handler, os.path.join(landing, "ckpt"), "available_now").awaitTermination()
+    assert seen == ["true"]
