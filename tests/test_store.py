@@ -1,10 +1,13 @@
 """Reading the key-partitioned summary store with its declared schema."""
 
 import os
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from rivulet.plans import store
+from rivulet.sources import store as stores
 from rivulet.sources.store import StoreSchemaError, read_team_store, write_store
 
 
@@ -121,3 +124,15 @@ def test_interval_totals_open_only_matching_files(spark, tmp_path):
     assert [tuple(r) for r in between.collect()] == [("A", 21, 7)]
     leaf = between._jdf.queryExecution().sparkPlan().collectLeaves().head()
     assert leaf.metrics().get("numFiles").isDefined() and "PartitionFilters" in leaf.toString()
+
+
+def test_partition_files_are_renamed_within_their_folders(monkeypatch, tmp_path):
+    task = SimpleNamespace(partitionId=lambda: 0, taskAttemptId=lambda: 7)
+    monkeypatch.setattr(stores, "TaskContext", SimpleNamespace(get=lambda: task))
+    moves, replace = [], os.replace
+    monkeypatch.setattr(os, "replace", lambda a, b: (moves.append((os.path.dirname(a), os.path.dirname(b))), replace(a, b)))
+    (tmp_path / "key=2 ms").mkdir()
+    (tmp_path / "key=2 ms" / ".partial-3").touch()  # left by a write that was stopped
+    rows = pa.RecordBatch.from_pydict({"teamId": ["A", "B", "A"], "numRows": [1, 2, 3], "key": ["1 ms", "1 ms", "2 ms"]})
+    assert list(stores._partition_files(str(tmp_path), "key")(iter([rows]))) == []
+    assert moves == [(str(tmp_path / f"key={k} ms"),) * 2 for k in (1, 2)]
